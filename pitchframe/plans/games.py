@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import fold_name, result_code
+from pitchframe.functions.columns import fold_name, result_code, trim_ws
 from pitchframe.operators import matches as M
 from pitchframe.operators import standings as S
-from pitchframe.sources.sinks import write_partitioned
+from pitchframe.sources.sinks import stored_table, write_partitioned
 from pitchframe.sources.tables import output_dir, read_table
 
 DEFAULT_CLUB = 1310
@@ -90,10 +90,12 @@ def ingest_games(spark: SparkSession, base: str) -> DataFrame:
     out = output_dir(spark, "ingest_games", base)
     games = clean_games(read_table(spark, base, "games"))
     games = games.checkpoint()
-    write_partitioned(games.filter("is_valid").drop("reason"), f"{out}/clean", ["competition_id"])
-    write_partitioned(games.filter("NOT is_valid"), f"{out}/quarantine", ["competition_id"])
-    stored = spark.read.parquet(f"{out}/clean").unionByName(
-        spark.read.parquet(f"{out}/quarantine").drop("reason")
+    clean = games.filter("is_valid").drop("reason")
+    bad = games.filter("NOT is_valid")
+    write_partitioned(clean, f"{out}/clean", ["competition_id"])
+    write_partitioned(bad, f"{out}/quarantine", ["competition_id"])
+    stored = stored_table(clean, f"{out}/clean").unionByName(
+        stored_table(bad, f"{out}/quarantine").drop("reason")
     )
     return stored.select(*INGEST_GAMES_COLUMNS)
 
@@ -264,8 +266,9 @@ def league_standings(spark: SparkSession, base: str) -> DataFrame:
     """League table of every domestic league and season from the results feed, ranked,
     and stored partitioned by competition and season."""
     out = output_dir(spark, "league_standings", base)
-    write_partitioned(league_standings_table(spark, base), out, ["competition_id", "season"])
-    return spark.read.parquet(out).select(*TABLE_COLUMNS)
+    table = league_standings_table(spark, base)
+    write_partitioned(table, out, ["competition_id", "season"])
+    return stored_table(table, out)
 
 
 def cup_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -400,7 +403,7 @@ def club_match_log(spark: SparkSession, base: str, club_id=DEFAULT_CLUB, seasons
     out = output_dir(spark, "club_match_log", base)
     log = club_log(read_table(spark, base, "games"), club_id, seasons)
     write_partitioned(log, out, ["competition_id"])
-    return spark.read.parquet(out).select(*CLUB_LOG_COLUMNS)
+    return stored_table(log, out)
 
 
 SEARCH_MATCHES_SQL = f"""
@@ -508,7 +511,7 @@ def canonical_game_sides(games: DataFrame, aliases: DataFrame) -> DataFrame:
     cur = M.current_games(games).filter(F.col("competition_type") == "domestic_league")
     h = lk.select(F.col("_name").alias("_hn"), F.col("canonical").alias("home"))
     a = lk.select(F.col("_name").alias("_an"), F.col("canonical").alias("away"))
-    g = cur.withColumn("_hn", M.trim_ws(F.col("home_club_name"))).withColumn("_an", M.trim_ws(F.col("away_club_name")))
+    g = cur.withColumn("_hn", trim_ws(F.col("home_club_name"))).withColumn("_an", trim_ws(F.col("away_club_name")))
     return g.join(h, "_hn").join(a, "_an").select(
         "game_id", "competition_id", "season", "home", "away", "home_club_goals", "away_club_goals"
     )

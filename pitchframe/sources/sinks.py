@@ -44,3 +44,13 @@ def write_json_documents(df: DataFrame, path: str, partition_by: Sequence[str] =
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.json(path)
+
+
+def stored_table(df: DataFrame, path: str) -> DataFrame:
+    """Read back a table written from ``df``, with ``df``'s schema and column order.
+
+    Declaring the schema keeps partition columns at their written types
+    instead of whatever their folder names look like.
+    """
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
