@@ -277,7 +277,7 @@ def export_league_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write one nested standings document per league and season and read them back."""
     out = output_dir(spark, "export_league_documents", base)
     docs = league_documents(_splits(spark, base))
-    write_json_documents(docs.repartition("league", "season"), out)
+    write_json_documents(docs, out)
     return spark.read.schema(LEAGUE_DOCUMENT).json(out)
 
 

@@ -6,17 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Upper bound of rows per written file, so a large partition becomes several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ``partition_by``.
 
-    Rows are clustered by the partition columns before the write, so each
-    task writes few files per partition instead of one per input split.
+    Each task sorts its own rows by the partition columns and writes one
+    file per value it holds. There is no shuffle on the partition columns,
+    so a partition value holding a large share of the rows is still written
+    by many tasks in parallel; file size is bounded by ``maxRecordsPerFile``.
     """
     cols = list(partition_by)
     (
-        df.repartition(*cols)
+        df.sortWithinPartitions(*cols)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*cols)
         .parquet(path)
     )
@@ -30,8 +36,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """
     cols = list(partition_by)
     (
-        df.repartition(*cols)
+        df.sortWithinPartitions(*cols)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
