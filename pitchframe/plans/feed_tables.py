@@ -40,13 +40,14 @@ SPLIT_COLUMNS = [
 ]
 
 
-def _splits(spark: SparkSession, base: str) -> DataFrame:
+def splits_table(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked current split tables of the expected-goals feed with all working columns."""
     return S.standings_splits(read_table(spark, base, "standings_feed"), read_table(spark, base, "team_aliases"))
 
 
 def standings_splits(spark: SparkSession, base: str) -> DataFrame:
     """Current total, home and away tables of every league and season, canonical names, ranked."""
-    return _splits(spark, base).select(*SPLIT_COLUMNS)
+    return splits_table(spark, base).select(*SPLIT_COLUMNS)
 
 
 COMPARE_LEAGUES_SQL = f"""
@@ -59,7 +60,7 @@ FROM s WHERE split = 'table'
 
 def compare_leagues(spark: SparkSession, base: str) -> DataFrame:
     """Expected goals for and against of every team of every league's current table, stacked."""
-    t = _splits(spark, base).filter(F.col("split") == "table")
+    t = splits_table(spark, base).filter(F.col("split") == "table")
     return t.select(
         "league", "season", "team", "xg", "xga",
         (F.col("xg") - F.col("xga")).alias("xgd"),
@@ -81,7 +82,7 @@ SELECT * FROM p UNION ALL SELECT * FROM f
 
 def prefer_source(spark: SparkSession, base: str) -> DataFrame:
     """League tables from the expected-goals feed where it has the league-season, else from results."""
-    primary = _splits(spark, base).filter(F.col("split") == "table").select(
+    primary = splits_table(spark, base).filter(F.col("split") == "table").select(
         "league", "season", "team", "position", "points", F.lit("xg").alias("source")
     )
     names = (
@@ -152,7 +153,7 @@ def leaders(df: DataFrame, keys: list[str], metrics: dict[str, bool], name_cols:
 
 def league_leaders(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
     """Champion, best attack, highest expected goals and lowest expected goals against per league season."""
-    t = _splits(spark, base).filter(F.col("split") == "table")
+    t = splits_table(spark, base).filter(F.col("split") == "table")
     top = leaders(t, ["league", "season"], {"points": True, "goals_for": True, "xg": True, "xga": False}, ["team"], k)
     return top.select("league", "season", "metric", "rank", "team", "value")
 
@@ -276,7 +277,7 @@ SELECT league, season, MAP {{'table': coalesce(t, []), 'home': coalesce(h, []),
 def export_league_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write one nested standings document per league and season and read them back."""
     out = output_dir(spark, "export_league_documents", base)
-    docs = league_documents(_splits(spark, base))
+    docs = league_documents(splits_table(spark, base))
     write_json_documents(docs, out)
     return spark.read.schema(LEAGUE_DOCUMENT).json(out)
 
@@ -309,7 +310,7 @@ def unpivot_measures(df: DataFrame, keys: list[str], measures: list[str], labels
 
 def unpivot_team_stats(spark: SparkSession, base: str) -> DataFrame:
     """Eleven season measures of each team's current table row as ordered key, label, value rows."""
-    t = _splits(spark, base).filter(F.col("split") == "table")
+    t = splits_table(spark, base).filter(F.col("split") == "table")
     return unpivot_measures(t, ["league", "season", "team"], UNPIVOT_KEYS, read_table(spark, base, "stat_labels"))
 
 
