@@ -83,21 +83,16 @@ def clean_games(games: DataFrame) -> DataFrame:
 def ingest_games(spark: SparkSession, base: str) -> DataFrame:
     """Load the results feed, keep the current record of every game and store it.
 
-    Valid games are written partitioned by competition; invalid ones go to a
-    quarantine table with the reason. Both writes overwrite their folders, so
-    a rerun, or a restart after a stop, leaves the same stored tables.
+    One write stores valid games under ``status=clean`` and invalid ones,
+    with the reason, under ``status=quarantine``, both partitioned by
+    competition. The write overwrites the folder, so a rerun, or a restart
+    after a stop, leaves the same stored table.
     """
     out = output_dir(spark, "ingest_games", base)
     games = clean_games(read_table(spark, base, "games"))
-    games = games.checkpoint()
-    clean = games.filter("is_valid").drop("reason")
-    bad = games.filter("NOT is_valid")
-    write_partitioned(clean, f"{out}/clean", ["competition_id"])
-    write_partitioned(bad, f"{out}/quarantine", ["competition_id"])
-    stored = stored_table(clean, f"{out}/clean").unionByName(
-        stored_table(bad, f"{out}/quarantine").drop("reason")
-    )
-    return stored.select(*INGEST_GAMES_COLUMNS)
+    games = games.withColumn("status", F.when(F.col("is_valid"), "clean").otherwise("quarantine"))
+    write_partitioned(games, out, ["status", "competition_id"])
+    return stored_table(games, out).select(*INGEST_GAMES_COLUMNS)
 
 
 GAMES_PROFILE_SQL = f"""

@@ -49,13 +49,13 @@ FROM (SELECT DISTINCT * FROM valuations)
 
 
 def ingest_valuations(spark: SparkSession, base: str) -> DataFrame:
-    """Load valuations without repeats, store valid rows by season and quarantine the rest."""
+    """Load valuations without repeats and store them by season in one write: valid rows
+    under ``status=clean``, the rest under ``status=quarantine``."""
     out = output_dir(spark, "ingest_valuations", base)
-    v = clean_valuations(read_table(spark, base, "valuations")).checkpoint()
-    good, bad = v.filter("is_valid"), v.filter("NOT is_valid")
-    write_partitioned(good, f"{out}/clean", ["season"])
-    write_partitioned(bad, f"{out}/quarantine", ["season"])
-    return stored_table(good, f"{out}/clean").unionByName(stored_table(bad, f"{out}/quarantine"))
+    v = clean_valuations(read_table(spark, base, "valuations"))
+    v = v.withColumn("status", F.when(F.col("is_valid"), "clean").otherwise("quarantine"))
+    write_partitioned(v, out, ["status", "season"])
+    return stored_table(v, out).drop("status")
 
 
 SQUAD_VALUE_HISTORY_SQL = """

@@ -267,16 +267,14 @@ WHERE trim(coalesce(player, '')) <> '' AND trim(coalesce(squad, '')) <> ''
 
 
 def ingest_player_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Load season statistics as typed rows and store them by season; rows without player
-    or squad go to a rejects table."""
+    """Load season statistics as typed rows stored by season; rows without player or squad
+    are kept apart under ``status=rejected`` and left out of the result."""
     out = output_dir(spark, "ingest_player_stats", base)
     rows = PL.stats_rows(read_table(spark, base, "player_season_stats"), read_table(spark, base, "country_codes"))
-    rows = rows.checkpoint()
     ok = (F.coalesce(F.col("player"), F.lit("")) != "") & (F.coalesce(F.col("squad"), F.lit("")) != "")
-    good, bad = rows.filter(ok), rows.filter(~ok)
-    write_partitioned(good, f"{out}/clean", ["season"])
-    write_partitioned(bad, f"{out}/rejected", ["season"])
-    return stored_table(good, f"{out}/clean")
+    rows = rows.withColumn("status", F.when(ok, "clean").otherwise("rejected"))
+    write_partitioned(rows, out, ["status", "season"])
+    return stored_table(rows, out).filter(F.col("status") == "clean").drop("status")
 
 
 SEARCH_PLAYERS_SQL = f"""
