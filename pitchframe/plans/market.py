@@ -221,7 +221,12 @@ SELECT transfer_season, spent, received, CAST(received - spent AS DECIMAL(28,2))
 
 def transfer_balance(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Money spent and received per transfer season, plus an overall row with null season."""
-    t = transfers_of(read_table(spark, base, "transfers"), pattern)
+    return balance(read_table(spark, base, "transfers"), pattern)
+
+
+def balance(transfers: DataFrame, pattern: str) -> DataFrame:
+    """Spending and income of a club-name pattern per season and overall; unknown fees are counted."""
+    t = transfers_of(transfers, pattern)
 
     def total(direction: str) -> Column:
         s = F.sum(F.when(F.col("direction") == direction, F.col("transfer_fee")))

@@ -74,7 +74,7 @@ def merge_games_batch(batch: DataFrame, games_path: str, standings_path: str) ->
     if stored is not None:
         moved = stored.join(batch.select("game_id").distinct(), "game_id", "left_semi").select(*LEAGUE_KEYS)
         keys = keys.unionByName(moved)
-    keys = keys.distinct()
+    keys = keys.distinct().checkpoint()
     rows = batch
     if stored is not None:
         rows = stored.join(keys, LEAGUE_KEYS, "left_semi").unionByName(batch)
