@@ -38,6 +38,11 @@ def land_payloads(spark: SparkSession, base: str) -> DataFrame:
     return landed.select(*LAND_COLUMNS)
 
 
+def _decodes_sql(inner: str) -> str:
+    a = f"url_decode(regexp_replace(replace(replace({inner}, '%', '%25'), '+', '%2B'), '\\\\x([0-9a-fA-F]{{2}})', '%\\1', 'g'))"
+    return f"(coalesce(json_valid({a}), false) OR coalesce(json_valid(url_decode({inner})), false))"
+
+
 def _decode_sql(inner: str) -> str:
     a = f"url_decode(regexp_replace(replace(replace({inner}, '%', '%25'), '+', '%2B'), '\\\\x([0-9a-fA-F]{{2}})', '%\\1', 'g'))"
     b = f"url_decode({inner})"
@@ -56,6 +61,24 @@ WHERE regexp_matches(body, 'var\\s+' || v.variable || '\\s*=\\s*JSON\\.parse\\('
 
 EXTRACT_EMBEDDED_JSON_SQL = f"SELECT payload_id, variable, json FROM ({_VARS_SQL})"
 
+_VAR_RE = "var\\s+(\\w+)\\s*=\\s*JSON\\.parse\\(''([^'']*)''\\)"
+
+LAND_PAYLOADS_SQL = f"""
+WITH s AS (
+  SELECT *, CASE
+    WHEN http_status <> 200 OR body IS NULL OR trim(body) = '' THEN 'failed'
+    WHEN provider = 'xg' THEN CASE
+      WHEN coalesce(list_bool_or(list_transform(regexp_extract_all(body, '{_VAR_RE}', 2), lambda v: {_decodes_sql('v')})), false)
+           AND (kind <> 'league_page' OR list_contains(regexp_extract_all(body, '{_VAR_RE}', 1), 'teamsData'))
+      THEN 'ok' ELSE 'unparseable' END
+    WHEN json_valid(body) AND starts_with(trim(body), '{{') THEN 'ok' ELSE 'unparseable' END AS status
+  FROM payloads)
+SELECT payload_id, provider, kind, league, season, entity_ref, page, fetched_at, status,
+       coalesce(status = 'ok' AND payload_id = max_by(payload_id, (fetched_at, payload_id)) FILTER (WHERE status = 'ok')
+         OVER (PARTITION BY provider, kind, league, season, entity_ref, page), false) AS is_current
+FROM s
+"""
+
 
 def extract_embedded_json(spark: SparkSession, base: str) -> DataFrame:
     """Decoded JSON text of the data variables embedded in stored expected-goals pages."""
@@ -108,11 +131,14 @@ SELECT league, season, entity_ref, page, coalesce(TRY_CAST(TRY_CAST(doc.pageInfo
 FROM (SELECT *, from_json(body, '{_ROSTER_JSON}') AS doc FROM ({_CURRENT_OK_SQL}) WHERE kind = 'roster' AND json_valid(body))
 """
 
-FLATTEN_PAGES_SQL = f"""
+_PAGED_ITEMS_SQL = f"""
 WITH i AS ({_ROSTER_ITEMS_SQL}),
 n AS (SELECT league, season, entity_ref, arg_min(num_pages, page) AS n FROM i GROUP BY ALL)
-SELECT entity_ref, page, CAST(pos AS INTEGER) AS pos, item.playerId AS player_id
-FROM i JOIN n USING (league, season, entity_ref) WHERE page >= 0 AND page < n
+SELECT i.* FROM i JOIN n USING (league, season, entity_ref) WHERE page >= 0 AND page < n
+"""
+
+FLATTEN_PAGES_SQL = f"""
+SELECT entity_ref, page, CAST(pos AS INTEGER) AS pos, item.playerId AS player_id FROM ({_PAGED_ITEMS_SQL})
 """
 
 FLATTEN_LEAGUE_ROSTERS_SQL = f"""
@@ -184,7 +210,7 @@ def flatten_club_rosters(spark: SparkSession, base: str) -> DataFrame:
     return PY.club_roster_rows(_payloads(spark, base)).select("club_id", "ord", "name", "shirt", "position", "country", "flag")
 
 
-FLATTEN_FIXTURES_SQL = f"""
+_FIXTURE_ROWS_SQL = f"""
 WITH t AS ({FLATTEN_TEAMS_SQL}),
 d AS (SELECT league, entity_ref AS team_id, unnest(from_json(body, '{{"content": [{{"id": "VARCHAR", "status": "VARCHAR",
         "gameweek": {{"gameweek": "VARCHAR"}}, "kickoff": {{"millis": "VARCHAR"}},
@@ -195,7 +221,7 @@ k AS (SELECT d.*, coalesce(m.teams[1].team.name = t.name, false) AS is_home,
              coalesce(TRY_CAST(TRY_CAST(m.teams[2].score AS DOUBLE) AS INTEGER), 0) AS aws
       FROM d LEFT JOIN t ON t.league = d.league AND t.team_id = d.team_id
       WHERE m.status = 'C' AND len(m.teams) >= 2)
-SELECT team_id, m.id AS match_id, make_timestamp(TRY_CAST(m.kickoff.millis AS BIGINT) * 1000) AS kickoff,
+SELECT league, team_id, m.id AS match_id, make_timestamp(TRY_CAST(m.kickoff.millis AS BIGINT) * 1000) AS kickoff,
        TRY_CAST(TRY_CAST(m.gameweek.gameweek AS DOUBLE) AS INTEGER) AS gameweek, is_home,
        CASE WHEN is_home THEN m.teams[2].team.name ELSE m.teams[1].team.name END AS opponent,
        CASE WHEN is_home THEN hs ELSE aws END AS goals_for, CASE WHEN is_home THEN aws ELSE hs END AS goals_against,
@@ -204,6 +230,8 @@ SELECT team_id, m.id AS match_id, make_timestamp(TRY_CAST(m.kickoff.millis AS BI
 FROM k
 """
 
+FLATTEN_FIXTURES_SQL = f"SELECT * EXCLUDE (league) FROM ({_FIXTURE_ROWS_SQL})"
+
 FIXTURE_COLUMNS = ["team_id", "match_id", "kickoff", "gameweek", "is_home", "opponent", "goals_for", "goals_against", "result"]
 
 
@@ -547,6 +575,18 @@ def league_api_team_reports(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schema).json(out).select(*REPORT_COLUMNS)
 
 
+LOAD_SUMMARY_SQL = f"""
+WITH t AS ({FLATTEN_TEAMS_SQL}),
+sq AS (SELECT league, entity_ref AS team_id, count(*) AS n FROM ({_PAGED_ITEMS_SQL}) GROUP BY ALL),
+fx AS (SELECT league, team_id, count(*) AS n FROM ({_FIXTURE_ROWS_SQL}) GROUP BY ALL)
+SELECT t.league, CAST(count(*) AS INTEGER) AS teams, CAST(coalesce(sum(sq.n), 0) AS INTEGER) AS players,
+       CAST(coalesce(sum(fx.n), 0) AS INTEGER) AS match_rows
+FROM t LEFT JOIN sq ON sq.league = t.league AND sq.team_id = t.team_id
+       LEFT JOIN fx ON fx.league = t.league AND fx.team_id = t.team_id
+GROUP BY t.league
+"""
+
+
 def load_summary(spark: SparkSession, base: str) -> DataFrame:
     """Counts of teams, squad players and match-log rows in the API team reports, per league."""
     r = api_team_reports(_payloads(spark, base), read_table(spark, base, "stat_labels"))
