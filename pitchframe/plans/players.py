@@ -347,3 +347,80 @@ def choose_squad_source(spark: SparkSession, base: str) -> DataFrame:
     return squads_by_source(
         _xg_players(spark, base), read_table(spark, base, "player_season_stats"), read_table(spark, base, "team_aliases")
     )
+
+
+# --- statistics views -------------------------------------------------------------------------
+
+# Column groups of the season-statistics views.
+BASIC_PROFILE = [
+    "player", "nation", "pos", "squad", "comp", "season", "age", "born", "matches", "starts", "minutes",
+    "nineties", "goals", "assists", "goals_assists", "non_penalty_goals", "yellow_cards", "red_cards",
+]
+SHOOTING = [
+    "player", "squad", "comp", "season", "goals", "shots", "shots_on_target", "shots_on_target_pct",
+    "shots_per90", "shots_on_target_per90", "goals_per_shot", "goals_per_shot_on_target",
+]
+DEFENCE = [
+    "player", "squad", "comp", "season", "tackles_won", "interceptions", "fouls", "fouled", "offsides",
+    "yellow_cards", "red_cards",
+]
+PLAYING_TIME = [
+    "player", "squad", "comp", "season", "matches", "starts", "minutes", "minutes_per_match", "minutes_pct",
+    "starts_playing_time", "subs", "points_per_match", "on_goals_for", "on_goals_against", "plus_minus",
+    "plus_minus_per90",
+]
+
+
+def stat_view(stats: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct statistics rows projected on a column group; absent columns are skipped."""
+    return stats.distinct().select(*[c for c in columns if c in stats.columns])
+
+
+CLUB_PLAYERS_SQL = f"""
+SELECT {', '.join(BASIC_PROFILE)} FROM (SELECT DISTINCT * FROM player_season_stats)
+WHERE contains(squad, 'Vallmar')
+"""
+
+
+def club_players(spark: SparkSession, base: str, pattern: str = "Vallmar") -> DataFrame:
+    """Season statistics of the squads whose name contains ``pattern`` (case-sensitive), basic profile."""
+    s = read_table(spark, base, "player_season_stats")
+    s = s.filter(F.coalesce(F.contains(F.col("squad"), F.lit(pattern)), F.lit(False)))
+    return stat_view(s, BASIC_PROFILE)
+
+
+SHOOTING_VIEW_SQL = f"SELECT {', '.join(SHOOTING)} FROM (SELECT DISTINCT * FROM player_season_stats)"
+DEFENCE_VIEW_SQL = f"SELECT {', '.join(DEFENCE)} FROM (SELECT DISTINCT * FROM player_season_stats)"
+PLAYING_TIME_VIEW_SQL = f"SELECT {', '.join(PLAYING_TIME)} FROM (SELECT DISTINCT * FROM player_season_stats)"
+
+
+def shooting_view(spark: SparkSession, base: str) -> DataFrame:
+    """Shooting statistics of every player-season."""
+    return stat_view(read_table(spark, base, "player_season_stats"), SHOOTING)
+
+
+def defence_view(spark: SparkSession, base: str) -> DataFrame:
+    """Defensive and discipline statistics of every player-season."""
+    return stat_view(read_table(spark, base, "player_season_stats"), DEFENCE)
+
+
+def playing_time_view(spark: SparkSession, base: str) -> DataFrame:
+    """Playing-time and on-pitch statistics of every player-season."""
+    return stat_view(read_table(spark, base, "player_season_stats"), PLAYING_TIME)
+
+
+GOALS_VS_XG_SQL = f"""
+SELECT league, season, player, team, goals, xg, goals - xg AS goals_minus_xg,
+       CASE WHEN goals - xg > 0 THEN 'over' WHEN goals - xg < 0 THEN 'under' WHEN goals - xg = 0 THEN 'level' END AS verdict
+FROM ({LEAGUE_PLAYERS_SQL})
+"""
+
+
+def goals_vs_xg(spark: SparkSession, base: str) -> DataFrame:
+    """Goals against expected goals of every expected-goals player row, with a verdict."""
+    p = _xg_players(spark, base)
+    d = F.col("goals") - F.col("xg")
+    return p.select(
+        "league", "season", "player", "team", "goals", "xg", d.alias("goals_minus_xg"),
+        F.when(d > 0, "over").when(d < 0, "under").when(d == 0, "level").alias("verdict"),
+    )
