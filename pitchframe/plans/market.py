@@ -159,6 +159,99 @@ def value_by_season(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Months a valuation keeps counting for its club when the player is not valued again.
+DEFAULT_STALE_MONTHS = 12
+
+CLUB_VALUE_TREND_SQL = """
+WITH v AS (
+  SELECT player_id, CAST(date_trunc('month', date) AS DATE) AS month, date, recorded_at,
+         market_value_in_eur, current_club_id
+  FROM valuations WHERE date IS NOT NULL AND market_value_in_eur IS NOT NULL AND market_value_in_eur >= 0),
+last AS (
+  SELECT player_id, month,
+         arg_max(current_club_id, (date, recorded_at, market_value_in_eur, current_club_id)) AS club_id,
+         arg_max(market_value_in_eur, (date, recorded_at, market_value_in_eur, current_club_id)) AS value
+  FROM v GROUP BY player_id, month),
+h AS (SELECT CAST(date_trunc('month', max(date)) + INTERVAL 1 MONTH AS DATE) AS horizon FROM valuations),
+spans AS (
+  SELECT club_id, value, month AS since,
+         least(coalesce(lead(month) OVER (PARTITION BY player_id ORDER BY month), DATE '9999-12-01'),
+               CAST(month + INTERVAL 12 MONTH AS DATE), (SELECT horizon FROM h)) AS until
+  FROM last),
+months AS (
+  SELECT CAST(unnest(generate_series(min(since), max(until), INTERVAL 1 MONTH)) AS DATE) AS month FROM spans)
+SELECT s.club_id AS current_club_id, m.month,
+       CAST(sum(s.value) AS DECIMAL(28,2)) AS total_value, CAST(count(*) AS INTEGER) AS players
+FROM months m JOIN spans s ON m.month >= s.since AND m.month < s.until
+GROUP BY s.club_id, m.month
+"""
+
+
+def value_trend(valuations: DataFrame, stale_months: int = DEFAULT_STALE_MONTHS) -> DataFrame:
+    """Squad value of every club in every month, carried forward between valuations.
+
+    A player counts for the club of their latest valid valuation, at that
+    value, from its month until the month of their next valuation, for at
+    most ``stale_months`` months, and never past the last month of the data.
+    Unlike the per-date sums, a month in which few players were revalued
+    keeps the value of the rest of the squad.
+
+    Each (player, month) is first reduced to its last valuation with a
+    map-side-combined ``max_by``. Its span then becomes two deltas, +value
+    at the start month and -value at the end month, which are summed per
+    (club, month) before any window runs. The running sum per club
+    therefore orders at most one row per month, however many valuation rows
+    the club holds.
+    """
+    if stale_months < 1:
+        raise ValueError("stale_months must be at least 1")
+    valid = valuations.filter(
+        F.col("date").isNotNull() & F.col("market_value_in_eur").isNotNull() & (F.col("market_value_in_eur") >= 0)
+    )
+    last = valid.groupBy("player_id", F.trunc("date", "month").alias("month")).agg(
+        F.max_by(
+            F.struct("current_club_id", "market_value_in_eur"),
+            F.struct("date", "recorded_at", "market_value_in_eur", "current_club_id"),
+        ).alias("v")
+    )
+    # One value for the whole plan: the month after the last dated valuation.
+    horizon = F.add_months(valuations.select(F.max(F.trunc("date", "month"))).scalar(), 1)
+    following = F.lead("month").over(Window.partitionBy("player_id").orderBy("month"))
+    spans = last.select(
+        F.col("v.current_club_id").alias("current_club_id"),
+        F.col("v.market_value_in_eur").alias("value"),
+        F.col("month"),
+        F.least(F.coalesce(following, horizon), F.add_months("month", stale_months), horizon).alias("until"),
+    )
+    deltas = spans.select(
+        "current_club_id",
+        F.inline(F.array(
+            F.struct(F.col("month").alias("month"), F.col("value").alias("dv"), F.lit(1).alias("dp")),
+            F.struct(F.col("until").alias("month"), (-F.col("value")).alias("dv"), F.lit(-1).alias("dp")),
+        )),
+    )
+    changes = deltas.groupBy("current_club_id", "month").agg(F.sum("dv").alias("dv"), F.sum("dp").alias("dp"))
+    w = Window.partitionBy("current_club_id").orderBy("month")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select(
+        "current_club_id", "month",
+        F.sum("dv").over(upto).alias("total_value"),
+        F.sum("dp").over(upto).alias("players"),
+        F.lead("month").over(w).alias("next_change"),
+    ).filter(F.col("players") > 0)
+    return levels.select(
+        "current_club_id",
+        F.explode(F.sequence("month", F.add_months("next_change", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.col("total_value").cast("decimal(28,2)").alias("total_value"),
+        F.col("players").cast("int").alias("players"),
+    )
+
+
+def club_value_trend(spark: SparkSession, base: str, stale_months: int = DEFAULT_STALE_MONTHS) -> DataFrame:
+    """Monthly squad value of every club, each player carried at their latest valuation."""
+    return value_trend(read_table(spark, base, "valuations"), stale_months)
+
+
 # --- transfers ----------------------------------------------------------------------------
 
 INGEST_TRANSFERS_SQL = """
@@ -243,6 +336,69 @@ def balance(transfers: DataFrame, pattern: str) -> DataFrame:
     )
 
 
+TRANSFER_NET_BY_CLUB_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers),
+sides AS (
+  SELECT to_club_id AS club_id, trim(to_club_name) AS club_name, 'IN' AS direction, transfer_season, transfer_date, transfer_fee FROM t
+  UNION ALL
+  SELECT from_club_id, trim(from_club_name), 'OUT', transfer_season, transfer_date, transfer_fee FROM t)
+SELECT club_id, transfer_season, arg_max(club_name, (transfer_date, club_name)) AS club_name,
+       CAST(coalesce(sum(transfer_fee) FILTER (WHERE direction = 'IN'), 0) AS DECIMAL(28,2)) AS spent,
+       CAST(coalesce(sum(transfer_fee) FILTER (WHERE direction = 'OUT'), 0) AS DECIMAL(28,2)) AS received,
+       CAST(coalesce(sum(transfer_fee) FILTER (WHERE direction = 'OUT'), 0)
+            - coalesce(sum(transfer_fee) FILTER (WHERE direction = 'IN'), 0) AS DECIMAL(28,2)) AS net,
+       CAST(count(*) FILTER (WHERE direction = 'IN') AS INTEGER) AS arrivals,
+       CAST(count(*) FILTER (WHERE direction = 'OUT') AS INTEGER) AS departures,
+       CAST(count(*) FILTER (WHERE transfer_fee IS NULL) AS INTEGER) AS unknown_fees
+FROM sides GROUP BY club_id, transfer_season
+"""
+
+
+def net_by_club(transfers: DataFrame) -> DataFrame:
+    """Spending, income and move counts of every club id in every transfer season.
+
+    Each distinct move is emitted twice from one scan, as an arrival at the
+    destination and a departure from the origin, and one aggregate on
+    (club, season) sums both; its map-side combine keeps a club with many
+    moves from sending them raw to one task. Unknown fees add nothing to
+    the sums and are counted. The club name is the one of its latest move
+    in the season.
+    """
+    t = transfers.distinct()
+
+    def side(club: str, name: str, direction: str) -> Column:
+        return F.struct(
+            F.col(club).alias("club_id"), trim_ws(F.col(name)).alias("club_name"), F.lit(direction).alias("direction")
+        )
+
+    sides = t.select(
+        "transfer_season", "transfer_date", "transfer_fee",
+        F.inline(F.array(side("to_club_id", "to_club_name", "IN"), side("from_club_id", "from_club_name", "OUT"))),
+    )
+
+    def total(direction: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("direction") == direction, F.col("transfer_fee"))), F.lit(0))
+
+    g = sides.groupBy("club_id", "transfer_season").agg(
+        F.max_by("club_name", F.struct("transfer_date", "club_name")).alias("club_name"),
+        total("IN").cast("decimal(28,2)").alias("spent"),
+        total("OUT").cast("decimal(28,2)").alias("received"),
+        F.count_if(F.col("direction") == "IN").cast("int").alias("arrivals"),
+        F.count_if(F.col("direction") == "OUT").cast("int").alias("departures"),
+        F.count_if(F.col("transfer_fee").isNull()).cast("int").alias("unknown_fees"),
+    )
+    return g.select(
+        "club_id", "transfer_season", "club_name", "spent", "received",
+        (F.col("received") - F.col("spent")).cast("decimal(28,2)").alias("net"),
+        "arrivals", "departures", "unknown_fees",
+    )
+
+
+def transfer_net_by_club(spark: SparkSession, base: str) -> DataFrame:
+    """Transfer spending and income per club id and season over the whole transfers table."""
+    return net_by_club(read_table(spark, base, "transfers"))
+
+
 SEARCH_TRANSFERS_SQL = f"""
 SELECT player_id, transfer_date, transfer_season, from_club_name, to_club_name, transfer_fee, player_name, direction
 FROM ({CLUB_TRANSFERS_SQL}) WHERE transfer_season = '25/26'

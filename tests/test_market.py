@@ -65,3 +65,86 @@ def test_transfers_direction_and_balance(spark):
     assert (bal["25/26"].spent, bal["25/26"].received, bal["25/26"].net) == (Decimal("10.00"), Decimal("4.00"), Decimal("-6.00"))
     assert (bal["24/25"].spent, bal["24/25"].received, bal["24/25"].unknown_fees) == (Decimal("0.00"), Decimal("0.00"), 1)
     assert (bal[None].spent, bal[None].received, bal[None].unknown_fees) == (Decimal("10.00"), Decimal("4.00"), 1)
+
+
+def brute_value_trend(rows, stale):
+    """Month-by-month replay of the trend rule over plain Python rows."""
+
+    def month_index(d):
+        return d.year * 12 + d.month - 1
+
+    valid = [r for r in rows if r[1] is not None and r[2] is not None and r[2] >= 0]
+    dated = [r[1] for r in rows if r[1] is not None]
+    horizon = month_index(max(dated)) + 1
+    last = {}
+    for r in valid:
+        key = (r[0], month_index(r[1]))
+        rank = (r[1], r[5], r[2], r[3])
+        if key not in last or rank > last[key][0]:
+            last[key] = (rank, r[3], r[2])
+    by_player = {}
+    for (player, m), (_, club, value) in last.items():
+        by_player.setdefault(player, []).append((m, club, value))
+    out = {}
+    for months in by_player.values():
+        months.sort()
+        for i, (m, club, value) in enumerate(months):
+            nxt = months[i + 1][0] if i + 1 < len(months) else horizon
+            for k in range(m, min(nxt, m + stale, horizon)):
+                total, n = out.get((club, k), (Decimal("0"), 0))
+                out[(club, k)] = (total + value, n + 1)
+    return {(club, date(k // 12, k % 12 + 1, 1)): v for (club, k), v in out.items()}
+
+
+def test_value_trend_equals_month_by_month_replay(spark):
+    # Invented valuations: two in one month, a repeat, a move, a long gap, null and negative values.
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 6, 1)
+    rows = [
+        (1, date(2024, 1, 5), Decimal("10.00"), 1, "Alder", t1),
+        (1, date(2024, 1, 20), Decimal("11.00"), 1, "Alder", t1),
+        (1, date(2024, 1, 20), Decimal("11.00"), 1, "Alder", t1),
+        (1, date(2024, 4, 2), Decimal("15.00"), 2, "Birch", t1),
+        (2, date(2024, 1, 9), Decimal("3.00"), 1, "Alder", t2),
+        (2, date(2024, 1, 9), Decimal("4.00"), 1, "Alder", t1),
+        (2, date(2025, 9, 1), Decimal("6.00"), 1, "Alder", t1),
+        (3, date(2024, 2, 1), None, 2, "Birch", t1),
+        (3, date(2024, 3, 1), Decimal("-1.00"), 2, "Birch", t1),
+        (3, None, Decimal("50.00"), 2, "Birch", t1),
+        (4, date(2025, 12, 30), Decimal("8.00"), 2, None, t1),
+    ]
+    df = spark.createDataFrame(rows, VAL_SCHEMA)
+    for stale in (1, 3, 12):
+        got = {(r.current_club_id, r.month): (r.total_value, r.players) for r in MK.value_trend(df, stale).collect()}
+        assert got == brute_value_trend(rows, stale)
+    got = {(r.current_club_id, r.month): r for r in MK.value_trend(df, 12).collect()}
+    assert got[(1, date(2024, 1, 1))].total_value == Decimal("14.00")
+    assert got[(1, date(2024, 4, 1))].players == 1
+    assert (1, date(2025, 1, 1)) not in got
+    assert max(m for _, m in got) == date(2025, 12, 1)
+
+
+def test_value_trend_is_unchanged_by_repartitioning(spark, small_dir):
+    v = spark.read.parquet(f"{small_dir}/valuations.parquet")
+    a = MK.value_trend(v).collect()
+    b = MK.value_trend(v.repartition(7, "date")).collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_net_by_club_counts_both_sides_of_each_move(spark):
+    # Invented moves: an exact repeat, an unknown fee and a club that both buys and sells.
+    rows = [
+        (1, date(2025, 7, 1), "25/26", 5, 1, "Birch ", "Alder", Decimal("10.00"), None, "Ana"),
+        (1, date(2025, 7, 1), "25/26", 5, 1, "Birch ", "Alder", Decimal("10.00"), None, "Ana"),
+        (2, date(2025, 8, 1), "25/26", 1, 6, "Alder FC", "Cedar", Decimal("4.00"), None, "Ben"),
+        (3, date(2025, 8, 2), "25/26", 7, 1, "Dune", "Alder", None, None, "Cy"),
+        (4, date(2024, 8, 2), "24/25", 1, 5, "Alder", "Birch", Decimal("0.00"), None, "Di"),
+    ]
+    got = {(r.club_id, r.transfer_season): r for r in MK.net_by_club(spark.createDataFrame(rows, TR_SCHEMA)).collect()}
+    a = got[(1, "25/26")]
+    assert (a.spent, a.received, a.net) == (Decimal("10.00"), Decimal("4.00"), Decimal("-6.00"))
+    assert (a.arrivals, a.departures, a.unknown_fees, a.club_name) == (2, 1, 1, "Alder")
+    assert got[(5, "25/26")].club_name == "Birch"
+    assert got[(5, "25/26")].received == Decimal("10.00")
+    assert got[(7, "25/26")].received == Decimal("0.00")
+    assert (got[(5, "24/25")].arrivals, got[(5, "24/25")].spent) == (1, Decimal("0.00"))
+    assert len(got) == 6
