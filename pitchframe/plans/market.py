@@ -28,8 +28,16 @@ def name_matches(col: str, pattern: str) -> Column:
 
 def clean_valuations(valuations: DataFrame) -> DataFrame:
     """Distinct valuation rows with ``season``, ``is_valid`` and a trimmed club name."""
-    d = valuations.distinct()
-    return d.select(
+    return typed_valuations(valuations.distinct())
+
+
+def typed_valuations(valuations: DataFrame) -> DataFrame:
+    """Valuation rows as delivered, repeats kept, with ``season``, ``is_valid`` and a trimmed club name.
+
+    For jobs whose result does not change when a row repeats, this skips the
+    full-row shuffle that removing repeats from the largest table costs.
+    """
+    return valuations.select(
         "player_id", "date", "market_value_in_eur", "current_club_id",
         trim_ws(F.col("current_club_name")).alias("current_club_name"), "recorded_at",
         season_of(F.col("date")).alias("season"),
@@ -72,8 +80,17 @@ def value_by_date(valuations: DataFrame, pattern: str) -> DataFrame:
 
     Only the players valued on a date count for it: nothing is carried
     forward from earlier dates.
+
+    Rows are hash-partitioned by (date, player) once; removing repeats and
+    the per-player step of the distinct count both reuse that partitioning,
+    so only the small per-date partial sums shuffle again. (date, player) is
+    fine-grained, so a club holding most of the rows still spreads evenly.
     """
-    m = valuations.filter(name_matches("current_club_name", pattern) & F.col("date").isNotNull()).distinct()
+    m = (
+        valuations.filter(name_matches("current_club_name", pattern) & F.col("date").isNotNull())
+        .repartition("date", "player_id")
+        .distinct()
+    )
     return m.groupBy("date").agg(
         F.coalesce(F.sum("market_value_in_eur"), F.lit(0)).cast("decimal(28,2)").alias("total_value"),
         F.count_distinct("player_id").cast("int").alias("players"),
@@ -145,8 +162,11 @@ FROM s a LEFT JOIN s b ON b.player_id = a.player_id AND b.season = a.season - 1
 
 
 def value_by_season(spark: SparkSession, base: str) -> DataFrame:
-    """Each player's last valid value of every season and the change from the season before."""
-    v = clean_valuations(read_table(spark, base, "valuations")).filter("is_valid")
+    """Each player's last valid value of every season and the change from the season before.
+
+    Repeated rows cannot change a per-season ``max_by``, so they are not removed first.
+    """
+    v = typed_valuations(read_table(spark, base, "valuations")).filter("is_valid")
     per = v.groupBy("player_id", "season").agg(
         F.max_by("market_value_in_eur", F.struct("date", "recorded_at", "market_value_in_eur")).alias("value")
     )
