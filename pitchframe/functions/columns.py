@@ -51,6 +51,14 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def fold_sql(c: str) -> str:
+    """The same folding as :func:`fold_name`, as SQL text over column ``c`` (for SQL statements)."""
+    s = f"lower(coalesce({c}, ''))"
+    for letter, repl in SPECIAL_LETTERS.items():
+        s = f"replace({s}, '{letter}', '{repl}')"
+    return f"trim(lower(strip_accents({s})))"
+
+
 def trim_ws(c: Column) -> Column:
     """Strip surrounding white space, Unicode spaces and tabs included."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

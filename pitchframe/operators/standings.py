@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pitchframe.functions.columns import trim_ws
 
 
-def table_from_matches(team_matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def table_from_matches(team_matches: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Played, wins, draws, losses, goals, goal difference and points per ``keys`` and club.
 
     One hash aggregate; the partial aggregation runs before the shuffle, so
     a club with many games costs one pre-aggregated row per map task.
+    ``extra`` aggregates (such as the club's latest name) are computed in
+    the same pass.
     """
     return (
         team_matches.groupBy(*keys, "club_id")
@@ -25,6 +27,7 @@ def table_from_matches(team_matches: DataFrame, keys: Sequence[str]) -> DataFram
             F.count_if(F.col("result") == "L").cast("int").alias("losses"),
             F.sum("goals_for").cast("int").alias("goals_for"),
             F.sum("goals_against").cast("int").alias("goals_against"),
+            *extra,
         )
         .withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
         .withColumn("points", 3 * F.col("wins") + F.col("draws"))

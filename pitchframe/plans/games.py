@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.columns import fold_name, result_code, trim_ws
+from pitchframe.functions.columns import fold_name, fold_sql, result_code, trim_ws
 from pitchframe.operators import matches as M
 from pitchframe.operators import standings as S
 from pitchframe.sources.sinks import stored_table, write_partitioned
@@ -271,6 +271,61 @@ def cup_tables(spark: SparkSession, base: str) -> DataFrame:
     return competition_tables(read_table(spark, base, "games"), "international_cup")
 
 
+SEARCH_CUP_TEAMS_SQL = f"""
+WITH cur AS ({CURRENT_GAMES_SQL}),
+g AS (SELECT * FROM cur WHERE competition_type = 'international_cup'
+      AND home_club_goals IS NOT NULL AND away_club_goals IS NOT NULL),
+s AS (
+  SELECT competition_id, season, game_id, date, home_club_id AS club_id, trim(home_club_name) AS club_name,
+         home_club_goals AS gf, away_club_goals AS ga FROM g
+  UNION ALL
+  SELECT competition_id, season, game_id, date, away_club_id, trim(away_club_name), away_club_goals, home_club_goals FROM g
+),
+t AS (
+  SELECT competition_id, season, club_id,
+         arg_max(club_name, (coalesce(date, DATE '0001-01-01'), game_id)) AS club_name,
+         CAST(count(*) AS INTEGER) AS played,
+         CAST(count(*) FILTER (WHERE gf > ga) AS INTEGER) AS wins,
+         CAST(count(*) FILTER (WHERE gf = ga) AS INTEGER) AS draws,
+         CAST(count(*) FILTER (WHERE gf < ga) AS INTEGER) AS losses,
+         CAST(sum(gf) AS INTEGER) AS goals_for, CAST(sum(ga) AS INTEGER) AS goals_against
+  FROM s GROUP BY competition_id, season, club_id
+),
+r AS (
+  SELECT competition_id, season, club_id, club_name,
+         CAST(row_number() OVER (PARTITION BY competition_id, season
+              ORDER BY 3 * wins + draws DESC, goals_for - goals_against DESC, goals_for DESC, club_id) AS INTEGER) AS position,
+         played, wins, draws, losses, goals_for, goals_against, goals_for - goals_against AS goal_diff,
+         3 * wins + draws AS points
+  FROM t
+)
+SELECT * FROM r WHERE contains({fold_sql('club_name')}, {fold_sql("''")})
+"""
+
+
+def search_cup_teams(spark: SparkSession, base: str, text: str = "", competition_id: str | None = None) -> DataFrame:
+    """Rows of the international cup tables whose club name contains ``text``, ignoring
+    case and accents, optionally for one competition.
+
+    The whole table of each cup-season is ranked first, so a row keeps its
+    position in the full table. The club's name is the trimmed name on its
+    side of its latest counted game in that cup-season, taken in the same
+    aggregate that counts the table.
+    """
+    cur = M.current_games(read_table(spark, base, "games")).filter(F.col("competition_type") == "international_cup")
+    if competition_id is not None:
+        cur = cur.filter(F.col("competition_id") == competition_id)
+    tm = M.team_matches(cur, missing_score="drop").withColumn(
+        "club_name", trim_ws(F.when(F.col("is_home"), F.col("home_club_name")).otherwise(F.col("away_club_name")))
+    )
+    latest = F.struct(F.coalesce(F.col("date"), F.lit("0001-01-01").cast("date")), F.col("game_id"))
+    keys = ["competition_id", "season"]
+    table = S.table_from_matches(tm, keys, extra=[F.max_by("club_name", latest).alias("club_name")])
+    ranked = S.rank_table(table, keys)
+    found = ranked.filter(F.contains(fold_name(F.col("club_name")), fold_name(F.lit(text))))
+    return found.select(*keys, "club_id", "club_name", *TABLE_COLUMNS[3:])
+
+
 HOME_AWAY_STANDINGS_SQL = f"""
 WITH cur AS ({CURRENT_GAMES_SQL}),
 g AS (SELECT * FROM cur WHERE competition_type = 'domestic_league'

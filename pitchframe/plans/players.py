@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions.columns import (
-    SPECIAL_LETTERS,
     classify_position,
     count_text,
     fold_name,
+    fold_sql,
     primary_team,
     rate_text,
 )
@@ -20,14 +20,6 @@ from pitchframe.sources.sinks import stored_table, write_partitioned
 from pitchframe.sources.tables import output_dir, read_table
 
 
-def fold_sql(c: str) -> str:
-    """SQL text of the name folding applied to column ``c``."""
-    s = f"lower(coalesce({c}, ''))"
-    for letter, repl in SPECIAL_LETTERS.items():
-        s = f"replace({s}, '{letter}', '{repl}')"
-    return f"trim(lower(strip_accents({s})))"
-
-
 def count_sql(c: str) -> str:
     """SQL text of the count cleaning applied to text column ``c``."""
     return f"CASE WHEN trim({c}) = '' THEN 0 ELSE TRY_CAST(trunc(TRY_CAST(trim({c}) AS DOUBLE)) AS INTEGER) END"

@@ -121,3 +121,27 @@ def test_plan_has_no_cartesian_product_or_python(spark, small_dir):
     plan = plan_text(G.league_standings_table(spark, small_dir))
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_search_cup_teams_folds_names_and_keeps_full_table_positions(spark, tmp_path):
+    # Invented cup games: a club renamed between games, an accented name and a missing score.
+    cup = dict(comp="C1", ctype="international_cup")
+    rows = [
+        game(1, 10, 20, 3, 0, md=1, **cup),
+        game(2, 20, 30, 1, 1, md=2, **cup),
+        game(3, 30, 10, 0, 1, md=3, **cup),
+        game(4, 30, 20, None, 2, md=4, **cup),
+    ]
+    rows = [list(r) for r in rows]
+    rows[0][10] = "Søndre Vík "
+    rows[2][11] = "Søndre Vík FC"
+    rows[1][11] = "Ålby"
+    rows[2][10] = "Ålby"
+    folder = tmp_path / "tables"
+    games_df(spark, [tuple(r) for r in rows]).write.parquet(str(folder / "games.parquet"))
+    got = {r.club_id: r for r in G.search_cup_teams(spark, str(folder), text="SONDRE vik").collect()}
+    assert list(got) == [10]
+    assert (got[10].club_name, got[10].position, got[10].played, got[10].points) == ("Søndre Vík FC", 1, 2, 6)
+    every = {r.club_id: r.position for r in G.search_cup_teams(spark, str(folder)).collect()}
+    assert every == {10: 1, 30: 2, 20: 3}
+    assert G.search_cup_teams(spark, str(folder), competition_id="C2").count() == 0
