@@ -10,7 +10,7 @@ from pitchframe.functions.columns import clean_position, position_rank, result_c
 from pitchframe.operators import payloads as PY
 from pitchframe.operators import standings as S
 from pitchframe.sources.sinks import replace_partitions, stored_table, write_json_documents, write_partitioned
-from pitchframe.sources.tables import output_dir, read_table
+from pitchframe.sources.tables import job_root, latest_version, output_dir, read_table, version_dir
 
 
 def _payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -551,19 +551,19 @@ def league_api_team_reports(spark: SparkSession, base: str) -> DataFrame:
     """Nested team reports from the league API, one JSON document per team, stored by league.
 
     A section with no usable payload in this run keeps the section of the
-    previously stored report, else it is empty; the team always stays.
+    newest stored report (this run's or an earlier run's version), else it
+    is empty; the team always stays. The reports are written into this
+    run's own version folder; earlier versions are only read.
     """
-    out = output_dir(spark, "league_api_team_reports", base)
+    root = job_root(spark, "league_api_team_reports", base)
+    out = version_dir(spark, root)
     fresh = api_team_reports(_payloads(spark, base), read_table(spark, base, "stat_labels"))
     schema = fresh.schema
-    try:
-        previous = spark.read.schema(schema).json(out).select(
-            "league", "team_id", *[F.col(c).alias(f"_old_{c}") for c in ("squad", "stats", "matches")]
-        )
+    stored = latest_version(spark, root, schema, "json")
+    if stored is not None:
+        previous = stored.select("league", "team_id", *[F.col(c).alias(f"_old_{c}") for c in ("squad", "stats", "matches")])
         merged = fresh.join(previous, ["league", "team_id"], "left")
-    except Exception as e:  # no stored reports yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
+    else:
         merged = fresh
         for c in ("squad", "stats", "matches"):
             merged = merged.withColumn(f"_old_{c}", F.lit(None).cast(schema[c].dataType))

@@ -1,4 +1,9 @@
-"""Writers for stored results: partitioned Parquet tables and JSON documents."""
+"""Writers for stored results: partitioned Parquet tables and JSON documents.
+
+The jobs call these only with folders of their own run (see
+:func:`pitchframe.sources.tables.version_dir`), so an overwrite never
+removes what another run wrote.
+"""
 
 from __future__ import annotations
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -28,17 +31,73 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="pitchframe-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchframe-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str, base: str) -> str:
-    """Stable output folder for a job run over the tables in ``base``.
+def run_id(spark: SparkSession) -> str:
+    """Name of this run's version folders: the application's start time and id.
+
+    The zero-padded start time comes first, so version names sort in the
+    order the runs started.
+    """
+    sc = spark.sparkContext
+    return f"{sc.startTime:015d}-{re.sub(r'[^A-Za-z0-9_.-]', '_', sc.applicationId)}"
+
+
+def version_dir(spark: SparkSession, root: str) -> str:
+    """This run's own version folder, ``<root>/versions/run=<run id>``.
 
-    The same job over the same input always lands in the same folder, so a
-    rerun overwrites its own earlier output instead of adding to it.
+    Jobs write only into the version folder of their own run; folders of
+    earlier runs are kept and only read, so nothing another run made is
+    ever removed.
     """
+    return f"{root.rstrip('/')}/versions/run={run_id(spark)}"
+
+
+def job_root(spark: SparkSession, job: str, base: str) -> str:
+    """Folder holding every run's version of a job's output over the tables in ``base``."""
     tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/pitchframe/{job}/{tag}"
+
+
+def output_dir(spark: SparkSession, job: str, base: str) -> str:
+    """This run's output folder for a job over the tables in ``base``.
+
+    Calling the job again in the same run replaces its own output; a later
+    run writes a new version beside it.
+    """
+    return version_dir(spark, job_root(spark, job, base))
+
+
+def _missing(e: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
+
+
+def latest_version(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame | None:
+    """Rows of the newest version below ``root``, this run's included, or None if there is none.
+
+    The versions are read as one table partitioned by ``run``, and a
+    one-row aggregate picks the newest, so only that version's files are
+    scanned for the rows. The columns are those of ``schema``.
+    """
+    try:
+        every = spark.read.schema(schema).format(fmt).load(f"{root.rstrip('/')}/versions")
+    except Exception as e:
+        if _missing(e):
+            return None
+        raise
+    if "run" not in every.columns:
+        return None
+    newest = every.select(F.max("run")).scalar()
+    return every.filter(F.col("run") == newest).select(*schema.fieldNames())
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame | None:
+    """The table in one version folder, or None before its first write."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+    except Exception as e:
+        if _missing(e):
+            return None
+        raise

@@ -13,30 +13,43 @@ Parquet tables with ``foreachBatch``:
 The merge is idempotent, so a micro-batch replayed after a failure or a
 restart leaves the same tables, and there is no watermark: a record that
 arrives hundreds of days late still lands in its partition.
+
+The stored tables are versioned by run: each run merges into its own
+version folder, which its first micro-batch seeds with a copy of the newest
+earlier version. Earlier versions are only read, and the stream's
+checkpoint, which is shared by all runs, decides what is still to process.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from pitchframe.operators import matches as M
 from pitchframe.operators import standings as S
 from pitchframe.plans.market import name_matches, value_by_date
-from pitchframe.sources.sinks import replace_partitions
-from pitchframe.sources.tables import output_dir
+from pitchframe.sources.sinks import replace_partitions, write_partitioned
+from pitchframe.sources.tables import latest_version, output_dir, read_version, version_dir
 
 LEAGUE_KEYS = ["competition_id", "season"]
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The stored table at ``path``, or None before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as e:  # the first batch creates the table
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
+def _own_version(spark: SparkSession, root: str, schema, partition_by: list[str]) -> tuple[str, DataFrame | None]:
+    """This run's version folder of the table kept below ``root``, and its rows.
+
+    On the run's first use the newest earlier version, if any, is copied
+    into the new folder, so later merges only replace partitions of a folder
+    this run made.
+    """
+    path = version_dir(spark, root)
+    own = read_version(spark, path, schema)
+    if own is None:
+        earlier = latest_version(spark, root, schema)
+        if earlier is not None:
+            write_partitioned(earlier, path, partition_by)
+            own = read_version(spark, path, schema)
+    return path, own
 
 
 TABLE_COLUMNS = [
@@ -46,6 +59,14 @@ TABLE_COLUMNS = [
 
 TABLE_SCHEMA = "competition_id string, season int, club_id long, " + ", ".join(f"{c} int" for c in TABLE_COLUMNS[3:])
 VALUE_SCHEMA = "date date, total_value decimal(28,2), players int, month date"
+TABLE_SCHEMA_STRUCT = StructType(
+    [StructField("competition_id", StringType()), StructField("season", IntegerType()), StructField("club_id", LongType())]
+    + [StructField(c, IntegerType()) for c in TABLE_COLUMNS[3:]]
+)
+VALUE_SCHEMA_STRUCT = StructType([
+    StructField("date", DateType()), StructField("total_value", DecimalType(28, 2)),
+    StructField("players", IntegerType()), StructField("month", DateType()),
+])
 
 
 def _drop_emptied(spark: SparkSession, path: str, touched: DataFrame, written: DataFrame, schema) -> None:
@@ -58,18 +79,19 @@ def _drop_emptied(spark: SparkSession, path: str, touched: DataFrame, written: D
     emptied = touched.join(written.select(*LEAGUE_KEYS).distinct(), LEAGUE_KEYS, "left_anti")
     if not emptied.limit(1).count():
         return
-    old = _stored(spark, path, schema)
+    old = read_version(spark, path, schema)
     if old is not None:
         keep = old.join(emptied, LEAGUE_KEYS, "left_anti").checkpoint()
         keep.write.mode("overwrite").partitionBy(*LEAGUE_KEYS).parquet(path)
 
 
-def merge_games_batch(batch: DataFrame, games_path: str, standings_path: str) -> None:
+def merge_games_batch(batch: DataFrame, games_root: str, standings_root: str) -> None:
     """Merge one batch of game records into the current-games table and refresh the
     league tables of the league-seasons it touches."""
     spark = batch.sparkSession
     batch = batch.cache()
-    stored = _stored(spark, games_path, batch.schema)
+    games_path, stored = _own_version(spark, games_root, batch.schema, LEAGUE_KEYS)
+    standings_path, _ = _own_version(spark, standings_root, TABLE_SCHEMA_STRUCT, LEAGUE_KEYS)
     keys = batch.select(*LEAGUE_KEYS)
     if stored is not None:
         moved = stored.join(batch.select("game_id").distinct(), "game_id", "left_semi").select(*LEAGUE_KEYS)
@@ -106,7 +128,10 @@ def live_league_standings(spark: SparkSession, base: str) -> DataFrame:
     """League tables kept current from the game records as they arrive.
 
     The games table is read as a file stream; after every record has been
-    processed the stored tables equal the batch league standings.
+    processed the stored tables equal the batch league standings. Each call
+    streams into its run's own folder, so it covers the whole input; a
+    caller that keeps tables current across restarts passes a lasting folder
+    to :func:`run_live_standings` instead.
     """
     out = output_dir(spark, "live_league_standings", base)
     schema = spark.read.parquet(f"{base.rstrip('/')}/games.parquet").schema
@@ -118,17 +143,26 @@ def live_league_standings(spark: SparkSession, base: str) -> DataFrame:
     )
     q = run_live_standings(stream, out)
     q.awaitTermination()
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{out}/standings").select(*TABLE_COLUMNS)
+    return stored_standings(spark, out)
+
+
+def stored_standings(spark: SparkSession, out: str) -> DataFrame:
+    """The newest stored league tables of a live-standings job writing below ``out``."""
+    table = latest_version(spark, f"{out}/standings", TABLE_SCHEMA_STRUCT)
+    if table is None:
+        return spark.createDataFrame([], TABLE_SCHEMA_STRUCT)
+    return table.select(*TABLE_COLUMNS)
 
 
-def merge_values_batch(batch: DataFrame, pattern: str, rows_path: str, totals_path: str) -> None:
+def merge_values_batch(batch: DataFrame, pattern: str, rows_root: str, totals_root: str) -> None:
     """Merge one batch of valuations into the stored matching rows and refresh the per-date
     totals of the months it touches."""
     spark = batch.sparkSession
     m = batch.filter(name_matches("current_club_name", pattern) & F.col("date").isNotNull())
     m = m.withColumn("month", F.trunc("date", "month")).cache()
     months = m.select("month").distinct()
-    stored = _stored(spark, rows_path, m.schema)
+    rows_path, stored = _own_version(spark, rows_root, m.schema, ["month"])
+    totals_path, _ = _own_version(spark, totals_root, VALUE_SCHEMA_STRUCT, ["month"])
     rows = m if stored is None else stored.join(months, "month", "left_semi").unionByName(m)
     merged = rows.distinct().checkpoint()
     replace_partitions(merged, rows_path, ["month"])
@@ -156,4 +190,7 @@ def live_squad_value(spark: SparkSession, base: str, pattern: str = "Vallmar") -
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(VALUE_SCHEMA).parquet(f"{out}/totals").select("date", "total_value", "players")
+    totals = latest_version(spark, f"{out}/totals", VALUE_SCHEMA_STRUCT)
+    if totals is None:
+        totals = spark.createDataFrame([], VALUE_SCHEMA_STRUCT)
+    return totals.select("date", "total_value", "players")

@@ -24,9 +24,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or f"{scratch}/checkpoints")
     yield session
     session.stop()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitchframe.plans import feed_tables as FT
 from pitchframe.plans import games as G
 from pitchframe.plans import market as MK
+from pitchframe.sources import tables as TB
 from pitchframe.streaming import live
 
 from .helpers import bag
@@ -28,7 +29,7 @@ def test_live_standings_survive_restart_and_corrections(spark, scratch_dir):
     def run():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
         live.run_live_standings(stream, out).awaitTermination()
-        return spark.read.parquet(f"{out}/standings").select(*live.TABLE_COLUMNS).collect()
+        return live.stored_standings(spark, out).collect()
 
     run()
     games_df(spark, second).coalesce(1).write.parquet(f"{landing}/batch=2")
@@ -45,27 +46,53 @@ def test_live_squad_value_matches_batch(spark, small_dir):
     assert bag(got) == bag(want)
 
 
+def standings_batch(spark, ts, league, teams):
+    """Invented standings rows of one fetch: one league, season 2025, the listed teams in order."""
+    rows = [
+        (league, 2025, "table", datetime(2026, 3, ts), i + 1, t, 1, 1, 0, 0, 1, 0, 3, 1.0, 1.0, 0.5, 2.0)
+        for i, t in enumerate(teams)
+    ]
+    return spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(FT.UPSERT_COLUMNS, [
+        "string", "int", "string", "timestamp", "int", "string", "int", "int", "int", "int", "int", "int", "int",
+        "double", "double", "double", "double"])))
+
+
+def stored_teams(spark, root):
+    rows = TB.latest_version(spark, root, standings_batch(spark, 1, "L0", []).schema).collect()
+    return sorted((r.league, r.team) for r in rows)
+
+
 def test_upsert_replaces_whole_league_seasons_and_ignores_older_batches(spark, scratch_dir):
-    path = f"{scratch_dir}/standings"
-    cols = FT.UPSERT_COLUMNS
-
-    def batch(ts, league, teams):
-        rows = [
-            (league, 2025, "table", datetime(2026, 3, ts), i + 1, t, 1, 1, 0, 0, 1, 0, 3, 1.0, 1.0, 0.5, 2.0)
-            for i, t in enumerate(teams)
-        ]
-        return spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(cols, [
-            "string", "int", "string", "timestamp", "int", "string", "int", "int", "int", "int", "int", "int", "int",
-            "double", "double", "double", "double"])))
-
-    FT.apply_standings_batch(spark, batch(1, "L1", ["A", "B", "C"]), path)
-    FT.apply_standings_batch(spark, batch(1, "L2", ["X"]), path)
-    FT.apply_standings_batch(spark, batch(8, "L1", ["A", "B"]), path)
-    FT.apply_standings_batch(spark, batch(8, "L1", ["A", "B"]), path)
-    FT.apply_standings_batch(spark, batch(2, "L1", ["Old"]), path)
-    FT.apply_standings_batch(spark, batch(2, "L1", []).limit(0), path)
-    rows = spark.read.parquet(path).select("league", "team").collect()
-    assert sorted((r.league, r.team) for r in rows) == [("L1", "A"), ("L1", "B"), ("L2", "X")]
+    root = f"{scratch_dir}/standings"
+    FT.apply_standings_batch(spark, standings_batch(spark, 1, "L1", ["A", "B", "C"]), root)
+    FT.apply_standings_batch(spark, standings_batch(spark, 1, "L2", ["X"]), root)
+    FT.apply_standings_batch(spark, standings_batch(spark, 8, "L1", ["A", "B"]), root)
+    FT.apply_standings_batch(spark, standings_batch(spark, 8, "L1", ["A", "B"]), root)
+    FT.apply_standings_batch(spark, standings_batch(spark, 2, "L1", ["Old"]), root)
+    FT.apply_standings_batch(spark, standings_batch(spark, 2, "L1", []).limit(0), root)
+    assert stored_teams(spark, root) == [("L1", "A"), ("L1", "B"), ("L2", "X")]
+
+
+def test_a_later_run_writes_its_own_version_and_leaves_earlier_ones_untouched(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/standings"
+    first = FT.apply_standings_batch(spark, standings_batch(spark, 1, "L1", ["A", "B"]), root)
+
+    def files(folder):
+        return sorted(
+            (os.path.relpath(os.path.join(d, f), folder), os.path.getsize(os.path.join(d, f)))
+            for d, _, fs in os.walk(folder) for f in fs
+        )
+
+    before = files(first)
+    monkeypatch.setattr(TB, "run_id", lambda spark: "9" * 15 + "-later")
+    second = FT.apply_standings_batch(spark, standings_batch(spark, 3, "L2", ["X"]), root)
+    assert second != first
+    assert files(first) == before
+    assert stored_teams(spark, root) == [("L1", "A"), ("L1", "B"), ("L2", "X")]
+    third = FT.apply_standings_batch(spark, standings_batch(spark, 4, "L1", ["C"]), root)
+    assert third == second
+    assert files(first) == before
+    assert stored_teams(spark, root) == [("L1", "C"), ("L2", "X")]
 
 
 def test_league_documents_round_trip(spark, small_dir):
@@ -98,5 +125,5 @@ def test_value_quantiles_rank_error(spark, small_dir):
 def test_written_tables_keep_partition_types(spark, small_dir):
     got = G.league_standings(spark, small_dir)
     assert dict(got.dtypes)["competition_id"] == "string"
-    assert os.path.isdir(spark.conf.get("spark.checkpoint.dir"))
+    assert os.path.isdir(TB.shared_dir(spark))
     assert json.dumps(sorted(got.columns))
