@@ -137,3 +137,41 @@ def test_label_stats_last_entry_wins(spark):
     got = {r.key: (r.label, r.value) for r in PY.stats_rows(payloads(spark, rows), labels).collect()}
     assert got == {"wins": ("Wins", 4.26), "mystery": ("mystery", 1.5)}
     assert PY.stats_rows(payloads(spark, rows), labels).filter(F.col("key") == "shots").count() == 0
+
+
+def test_team_reports_keep_a_failed_section_from_the_previous_run(spark, tmp_path, monkeypatch):
+    # Invented league-API fetches: a later run whose statistics fetch failed.
+    from pitchframe.sources import tables as TB
+
+    teams = json.dumps({"content": [{"id": "1", "name": "Alder FC", "club": {"abbr": "ALD"}, "grounds": []}]})
+    stats = json.dumps({"stats": [{"name": "wins", "value": "3"}]})
+
+    def fixtures(match_id, score):
+        return json.dumps({"content": [
+            {"id": match_id, "status": "C", "kickoff": {"millis": "1755114300000"}, "outcome": "H",
+             "teams": [{"team": {"name": "Alder FC"}, "score": score}, {"team": {"name": "Birch"}, "score": "0"}]},
+        ]})
+
+    def fetch(pid, kind, ref, status, body, day):
+        return (pid, "league_api", kind, "L1", 2025, ref, 0, datetime(2025, 1, day), status, body)
+
+    base = str(tmp_path / "tables")
+    spark.createDataFrame([("wins", "Wins")], "stat_key string, label string").write.parquet(f"{base}/stat_labels.parquet")
+    first = [fetch(1, "teams", "L1", 200, teams, 1), fetch(2, "team_stats", "1", 200, stats, 1),
+             fetch(3, "fixtures", "1", 200, fixtures("9", "2"), 1)]
+    payloads(spark, first).write.parquet(f"{base}/payloads.parquet")
+    one = PP.league_api_team_reports(spark, base).collect()[0]
+    assert [(s.key, s.value) for s in one.stats] == [("wins", 3.0)]
+    root = TB.job_root(spark, "league_api_team_reports", base)
+    earlier = TB.version_dir(spark, root)
+
+    later = [fetch(1, "teams", "L1", 200, teams, 2), fetch(4, "team_stats", "1", 503, "", 2),
+             fetch(5, "fixtures", "1", 200, fixtures("10", "4"), 2)]
+    payloads(spark, later).write.mode("overwrite").parquet(f"{base}/payloads.parquet")
+    monkeypatch.setattr(TB, "run_id", lambda spark: "9" * 15 + "-later")
+    two = PP.league_api_team_reports(spark, base).collect()[0]
+    assert [(s.key, s.label, s.value) for s in two.stats] == [("wins", "Wins", 3.0)]
+    assert [(m.match_id, m.goals_for, m.result) for m in two.matches] == [("10", 4, "W")]
+    assert two.squad == []
+    kept = spark.read.json(earlier).collect()[0]
+    assert [m.match_id for m in kept.matches] == ["9"]
