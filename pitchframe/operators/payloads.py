@@ -215,17 +215,19 @@ def embedded_variables(payloads: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.col("body"), F.lit(_VAR_PATTERN), 1).alias("name"),
         F.regexp_extract_all(F.col("body"), F.lit(_VAR_PATTERN), 2).alias("inner"),
     )
+    meta = [c for c in payloads.columns if c != "body"]
+    # The body is scanned once; both variables are then picked from the found list.
+    scanned = payloads.select(*meta, found.alias("_found"))
+
     def first_inner(name: str) -> Column:
-        return F.get(F.filter(found, lambda z: z["name"] == F.lit(name)), 0)["inner"]
+        return F.get(F.filter(F.col("_found"), lambda z: z["name"] == F.lit(name)), 0)["inner"]
 
     firsts = F.array(
         *[F.struct(F.lit(v).alias("variable"), first_inner(v).alias("inner")) for v in EMBEDDED_VARIABLES]
     )
-    rows = payloads.select(
-        *[c for c in payloads.columns if c != "body"], F.explode(firsts).alias("v")
-    ).filter(F.col("v.inner").isNotNull())
+    rows = scanned.select(*meta, F.explode(firsts).alias("v")).filter(F.col("v.inner").isNotNull())
     return rows.select(
-        *[c for c in payloads.columns if c != "body"],
+        *meta,
         F.col("v.variable").alias("variable"),
         decode_embedded(F.col("v.inner")).alias("json"),
     )
@@ -405,15 +407,38 @@ XG_KEYS = ["kind", "league", "season", "entity_ref"]
 def xg_variable(payloads: DataFrame, kind: str, variable: str, schema: T.DataType) -> DataFrame:
     """Usable expected-goals pages of one kind with one variable decoded and parsed as ``doc``.
 
-    A page whose variable is absent or does not parse gives no row. Callers
-    flatten ``doc`` first and then keep the rows of the current page with
-    :func:`xg_current`, so the large decoded text is never shuffled.
+    A page whose variable does not parse has a null ``doc``, and a page
+    without the variable gives no row. Callers flatten ``doc`` with
+    :func:`explode_doc` and then keep the rows of the current page with
+    :func:`xg_current`, so the large decoded text is never shuffled. There
+    is deliberately no filter on the decoded text: Spark would push it below
+    the projection and decode every body twice.
     """
     p = fetched_ok(payloads).filter((F.col("provider") == "xg") & (F.col("kind") == kind))
-    v = embedded_variables(p).filter((F.col("variable") == variable) & F.col("json").isNotNull())
+    v = embedded_variables(p).filter(F.col("variable") == variable)
     return v.select(*[c for c in v.columns if c not in ("json", "variable")], F.from_json("json", schema).alias("doc"))
 
 
+def explode_doc(docs: DataFrame, keep: list[str], *names: str) -> DataFrame:
+    """One row per element of ``doc`` (a map gives key and value, an array position and element).
+
+    Gives the same rows as ``explode``. The outer form is used because for a
+    plain ``explode`` Spark infers a ``size(doc) > 0`` filter and pushes it
+    below the projection that parses ``doc``, which would decode and parse
+    every large body twice; the filter on the generated position or key
+    here stays above the generator.
+    """
+    if isinstance(docs.schema["doc"].dataType, T.MapType):
+        key, value = names
+        return docs.select(*keep, F.explode_outer("doc").alias(key, value)).filter(F.col(key).isNotNull())
+    (element,) = names
+    return (
+        docs.select(*keep, F.posexplode_outer("doc").alias("_pos", element))
+        .filter(F.col("_pos").isNotNull())
+        .drop("_pos")
+    )
+
+
 def xg_current(rows: DataFrame, payloads: DataFrame, kind: str) -> DataFrame:
     """Keep rows of the latest usable page per league, season and entity of an expected-goals kind."""
     p = fetched_ok(payloads).filter((F.col("provider") == "xg") & (F.col("kind") == kind))

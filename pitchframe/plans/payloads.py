@@ -305,7 +305,7 @@ def history_tables(payloads: DataFrame, counters: str = "last") -> DataFrame:
     if counters not in ("last", "sum"):
         raise ValueError("counters must be 'last' or 'sum'")
     docs = PY.xg_variable(payloads, "league_page", "teamsData", PY.TEAMS_DATA)
-    teams = docs.select("payload_id", "league", "season", F.explode("doc").alias("team_id", "t"))
+    teams = PY.explode_doc(docs, ["payload_id", "league", "season"], "team_id", "t")
     teams = PY.xg_current(teams, payloads, "league_page").filter(F.size("t.history") > 0)
     h = F.col("t.history")
 
@@ -442,7 +442,7 @@ def choose_season(spark: SparkSession, base: str, preference: list[int] | None =
 def club_match_rows(payloads: DataFrame) -> DataFrame:
     """Each club's matches from current club pages, oriented to the club."""
     docs = PY.xg_variable(payloads, "club_page", "datesData", PY.DATES_DATA)
-    m = docs.select("payload_id", "league", "season", F.col("entity_ref").alias("team_id"), F.explode("doc").alias("m"))
+    m = PY.explode_doc(docs.withColumnRenamed("entity_ref", "team_id"), ["payload_id", "league", "season", "team_id"], "m")
     m = PY.xg_current(m, payloads, "club_page")
     is_home = F.coalesce(F.col("m.side") != "a", F.lit(True))
     goals = F.col("m.goals")
