@@ -265,12 +265,19 @@ def label_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wanted_stat_keys(labels: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` keys of the label table in stored order, with their list position."""
-    ordered = labels.select("stat_key", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-    w = Window.orderBy("_f", "_r")
-    return ordered.withColumn("ord", F.row_number().over(w)).filter(F.col("ord") <= n).select(
-        F.col("stat_key").alias("key"), "ord"
+    """The first ``n`` keys of the label table in stored order, with their list position.
+
+    The ordered limit runs as a per-partition top-n merged on one task, so
+    only ``n`` rows per partition move, whatever the size of the table; the
+    positions are then numbered over those ``n`` rows.
+    """
+    first = (
+        labels.select("stat_key", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
+        .orderBy("_f", "_r")
+        .limit(n)
     )
+    w = Window.orderBy("_f", "_r")
+    return first.withColumn("ord", F.row_number().over(w)).select(F.col("stat_key").alias("key"), "ord")
 
 
 KEY_STATS_SQL = f"""
