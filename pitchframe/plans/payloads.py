@@ -521,10 +521,21 @@ def api_team_reports(payloads: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each child table is aggregated to one array per team before the joins
     (so no join fans out); a section with no current payload is null here.
+
+    The league API serves one season at a time, so each league's reports
+    are for the latest season of its teams responses. Restricting every
+    section to that season keeps one row per (league, team_id) and keeps
+    squads and match logs from growing as fetches of past seasons pile up.
     """
-    teams = PY.teams_rows(payloads)
+    all_teams = PY.teams_rows(payloads)
+    latest = all_teams.groupBy("league").agg(F.max("season").alias("season"))
+
+    def this_season(df: DataFrame) -> DataFrame:
+        return df.join(latest, ["league", "season"], "left_semi")
+
+    teams = this_season(all_teams)
     items = PY.paged_items(payloads)
-    squad = PY.roster_rows(items).withColumn("position", clean_position(F.col("position")))
+    squad = this_season(PY.roster_rows(items)).withColumn("position", clean_position(F.col("position")))
     sq_order = F.struct(
         position_rank(F.col("position")).alias("_p"),
         F.when(F.col("shirt") == 0, 1).otherwise(0).alias("_z"),
@@ -534,10 +545,10 @@ def api_team_reports(payloads: DataFrame, labels: DataFrame) -> DataFrame:
     squads = squad.groupBy("league", F.col("team_id")).agg(
         F.transform(F.sort_array(F.collect_list(sq_order)), lambda x: x["r"]).alias("squad")
     )
-    stats = PY.stats_rows(payloads, labels).groupBy("league", "team_id").agg(
+    stats = this_season(PY.stats_rows(payloads, labels)).groupBy("league", "team_id").agg(
         F.sort_array(F.collect_list(F.struct("key", "label", "value"))).alias("stats")
     )
-    fx = PY.fixture_rows(payloads, teams)
+    fx = this_season(PY.fixture_rows(payloads, teams))
     mt = F.struct(
         F.col("kickoff").alias("_k"), F.col("match_id").alias("_m"),
         F.struct("match_id", "kickoff", "is_home", "opponent", "goals_for", "goals_against", "result").alias("r"),

@@ -175,3 +175,38 @@ def test_team_reports_keep_a_failed_section_from_the_previous_run(spark, tmp_pat
     assert two.squad == []
     kept = spark.read.json(earlier).collect()[0]
     assert [m.match_id for m in kept.matches] == ["9"]
+
+
+def test_team_reports_cover_the_latest_season_of_each_league(spark):
+    # Invented league-API fetches of two seasons; the older one must not merge into the report.
+    def teams(name):
+        return json.dumps({"content": [{"id": "1", "name": name, "club": {"abbr": "ALD"}, "grounds": []}]})
+
+    def roster(pid, pos):
+        return json.dumps({"pageInfo": {"numPages": 1}, "content": [
+            {"playerId": pid, "name": {"display": f"Player {pid}"}, "info": {"shirtNum": "4", "position": pos},
+             "currentTeam": {"id": "1"}},
+        ]})
+
+    def fixtures(match_id):
+        return json.dumps({"content": [
+            {"id": match_id, "status": "C", "kickoff": {"millis": "1755114300000"}, "outcome": "H",
+             "teams": [{"team": {"name": "Alder FC"}, "score": "1"}, {"team": {"name": "Birch"}, "score": "0"}]},
+        ]})
+
+    def fetch(pid, kind, ref, season, body):
+        return (pid, "league_api", kind, "L1", season, ref, 0, datetime(season, 8, 1), 200, body)
+
+    rows = [
+        fetch(1, "teams", "L1", 2024, teams("Alder")), fetch(2, "roster", "1", 2024, roster("p1", "D")),
+        fetch(3, "fixtures", "1", 2024, fixtures("8")),
+        fetch(4, "teams", "L1", 2025, teams("Alder FC")), fetch(5, "roster", "1", 2025, roster("p2", "F")),
+        fetch(6, "fixtures", "1", 2025, fixtures("9")),
+    ]
+    labels = spark.createDataFrame([("wins", "Wins")], "stat_key string, label string")
+    got = PP.api_team_reports(payloads(spark, rows), labels).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert r.name == "Alder FC"
+    assert [p.player_id for p in r.squad] == ["p2"]
+    assert [(m.match_id, m.is_home, m.result) for m in r.matches] == [("9", True, "W")]
