@@ -354,14 +354,16 @@ def stats_rows(payloads: DataFrame, labels: DataFrame) -> DataFrame:
 def fixture_rows(payloads: DataFrame, team_names: DataFrame) -> DataFrame:
     """Completed fixtures with two teams as rows of the fetched team; the result comes from ``outcome``.
 
-    ``team_names`` maps ``league, team_id`` to the team's name, which tells
-    whether the team is the home side (the first listed).
+    ``team_names`` maps ``league, season, team_id`` to the team's name in
+    that season, which tells whether the team is the home side (the first
+    listed). Joining on the season keeps one name per fixture when teams
+    responses of several seasons are stored.
     """
     docs = parsed_bodies(payloads, "fixtures", FIXTURES_RESPONSE)
     m = docs.select("payload_id", "league", "season", F.col("entity_ref").alias("team_id"), F.explode("doc.content").alias("m"))
     m = current(m, fetched_ok(payloads))
     m = m.filter((F.col("m.status") == "C") & (F.size("m.teams") >= 2))
-    m = m.join(team_names.select("league", "team_id", F.col("name").alias("_tname")), ["league", "team_id"], "left")
+    m = m.join(team_names.select("league", "season", "team_id", F.col("name").alias("_tname")), ["league", "season", "team_id"], "left")
     home, away = F.get(F.col("m.teams"), 0), F.get(F.col("m.teams"), 1)
     hs = F.coalesce(home["score"].try_cast("double").try_cast("int"), F.lit(0))
     as_ = F.coalesce(away["score"].try_cast("double").try_cast("int"), F.lit(0))

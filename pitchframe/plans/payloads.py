@@ -95,16 +95,18 @@ SELECT * FROM payloads p WHERE http_status = 200 AND payload_id = (
     AND q.season = p.season AND q.entity_ref = p.entity_ref AND q.page = p.page)
 """
 
-FLATTEN_TEAMS_SQL = f"""
-WITH d AS (SELECT league, unnest(from_json(body, '{{"content": [{{"id": "VARCHAR", "name": "VARCHAR", "shortName": "VARCHAR",
+_TEAM_ROWS_SQL = f"""
+WITH d AS (SELECT league, season, unnest(from_json(body, '{{"content": [{{"id": "VARCHAR", "name": "VARCHAR", "shortName": "VARCHAR",
              "club": {{"abbr": "VARCHAR"}}, "grounds": [{{"name": "VARCHAR", "city": "VARCHAR", "capacity": "VARCHAR"}}]}}]}}').content) AS t
            FROM ({_CURRENT_OK_SQL}) WHERE kind = 'teams' AND json_valid(body))
-SELECT league, t.id AS team_id, t.name, coalesce(nullif(t.shortName, ''), t.name) AS short_name, t.club.abbr AS abbr,
+SELECT league, season, t.id AS team_id, t.name, coalesce(nullif(t.shortName, ''), t.name) AS short_name, t.club.abbr AS abbr,
        coalesce(t.grounds[1].name, '') AS ground, coalesce(t.grounds[1].city, '') AS city,
        coalesce(TRY_CAST(TRY_CAST(t.grounds[1].capacity AS DOUBLE) AS INTEGER), 0) AS capacity
 FROM d
 """
 
+FLATTEN_TEAMS_SQL = f"SELECT * EXCLUDE (season) FROM ({_TEAM_ROWS_SQL})"
+
 
 def flatten_teams(spark: SparkSession, base: str) -> DataFrame:
     """One row per team of each current league-API teams response, with its first ground."""
@@ -211,17 +213,17 @@ def flatten_club_rosters(spark: SparkSession, base: str) -> DataFrame:
 
 
 _FIXTURE_ROWS_SQL = f"""
-WITH t AS ({FLATTEN_TEAMS_SQL}),
-d AS (SELECT league, entity_ref AS team_id, unnest(from_json(body, '{{"content": [{{"id": "VARCHAR", "status": "VARCHAR",
+WITH t AS ({_TEAM_ROWS_SQL}),
+d AS (SELECT league, season, entity_ref AS team_id, unnest(from_json(body, '{{"content": [{{"id": "VARCHAR", "status": "VARCHAR",
         "gameweek": {{"gameweek": "VARCHAR"}}, "kickoff": {{"millis": "VARCHAR"}},
         "teams": [{{"team": {{"name": "VARCHAR"}}, "score": "VARCHAR"}}], "outcome": "VARCHAR"}}]}}').content) AS m
       FROM ({_CURRENT_OK_SQL}) WHERE kind = 'fixtures' AND json_valid(body)),
 k AS (SELECT d.*, coalesce(m.teams[1].team.name = t.name, false) AS is_home,
              coalesce(TRY_CAST(TRY_CAST(m.teams[1].score AS DOUBLE) AS INTEGER), 0) AS hs,
              coalesce(TRY_CAST(TRY_CAST(m.teams[2].score AS DOUBLE) AS INTEGER), 0) AS aws
-      FROM d LEFT JOIN t ON t.league = d.league AND t.team_id = d.team_id
+      FROM d LEFT JOIN t ON t.league = d.league AND t.season = d.season AND t.team_id = d.team_id
       WHERE m.status = 'C' AND len(m.teams) >= 2)
-SELECT league, team_id, m.id AS match_id, make_timestamp(TRY_CAST(m.kickoff.millis AS BIGINT) * 1000) AS kickoff,
+SELECT league, season, team_id, m.id AS match_id, make_timestamp(TRY_CAST(m.kickoff.millis AS BIGINT) * 1000) AS kickoff,
        TRY_CAST(TRY_CAST(m.gameweek.gameweek AS DOUBLE) AS INTEGER) AS gameweek, is_home,
        CASE WHEN is_home THEN m.teams[2].team.name ELSE m.teams[1].team.name END AS opponent,
        CASE WHEN is_home THEN hs ELSE aws END AS goals_for, CASE WHEN is_home THEN aws ELSE hs END AS goals_against,
@@ -230,7 +232,7 @@ SELECT league, team_id, m.id AS match_id, make_timestamp(TRY_CAST(m.kickoff.mill
 FROM k
 """
 
-FLATTEN_FIXTURES_SQL = f"SELECT * EXCLUDE (league) FROM ({_FIXTURE_ROWS_SQL})"
+FLATTEN_FIXTURES_SQL = f"SELECT * EXCLUDE (league, season) FROM ({_FIXTURE_ROWS_SQL})"
 
 FIXTURE_COLUMNS = ["team_id", "match_id", "kickoff", "gameweek", "is_home", "opponent", "goals_for", "goals_against", "result"]
 
@@ -594,13 +596,14 @@ def league_api_team_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 LOAD_SUMMARY_SQL = f"""
-WITH t AS ({FLATTEN_TEAMS_SQL}),
-sq AS (SELECT league, entity_ref AS team_id, count(*) AS n FROM ({_PAGED_ITEMS_SQL}) GROUP BY ALL),
-fx AS (SELECT league, team_id, count(*) AS n FROM ({_FIXTURE_ROWS_SQL}) GROUP BY ALL)
+WITH a AS ({_TEAM_ROWS_SQL}),
+t AS (SELECT * FROM a WHERE season = (SELECT max(season) FROM a b WHERE b.league = a.league)),
+sq AS (SELECT league, season, entity_ref AS team_id, count(*) AS n FROM ({_PAGED_ITEMS_SQL}) GROUP BY ALL),
+fx AS (SELECT league, season, team_id, count(*) AS n FROM ({_FIXTURE_ROWS_SQL}) GROUP BY ALL)
 SELECT t.league, CAST(count(*) AS INTEGER) AS teams, CAST(coalesce(sum(sq.n), 0) AS INTEGER) AS players,
        CAST(coalesce(sum(fx.n), 0) AS INTEGER) AS match_rows
-FROM t LEFT JOIN sq ON sq.league = t.league AND sq.team_id = t.team_id
-       LEFT JOIN fx ON fx.league = t.league AND fx.team_id = t.team_id
+FROM t LEFT JOIN sq ON sq.league = t.league AND sq.season = t.season AND sq.team_id = t.team_id
+       LEFT JOIN fx ON fx.league = t.league AND fx.season = t.season AND fx.team_id = t.team_id
 GROUP BY t.league
 """
 

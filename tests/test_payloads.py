@@ -210,3 +210,24 @@ def test_team_reports_cover_the_latest_season_of_each_league(spark):
     assert r.name == "Alder FC"
     assert [p.player_id for p in r.squad] == ["p2"]
     assert [(m.match_id, m.is_home, m.result) for m in r.matches] == [("9", True, "W")]
+
+
+def test_fixture_side_uses_the_team_name_of_the_same_season(spark):
+    # Invented league-API fetches: the club was renamed between seasons.
+    def teams(name):
+        return json.dumps({"content": [{"id": "1", "name": name, "club": {"abbr": "ALD"}, "grounds": []}]})
+
+    fixtures = json.dumps({"content": [
+        {"id": "9", "status": "C", "kickoff": {"millis": "1755114300000"}, "outcome": "H",
+         "teams": [{"team": {"name": "Alder FC"}, "score": "2"}, {"team": {"name": "Birch"}, "score": "0"}]},
+    ]})
+
+    def fetch(pid, kind, ref, season, body):
+        return (pid, "league_api", kind, "L1", season, ref, 0, datetime(season, 8, 1), 200, body)
+
+    p = payloads(spark, [
+        fetch(1, "teams", "L1", 2024, teams("Alder")), fetch(2, "teams", "L1", 2025, teams("Alder FC")),
+        fetch(3, "fixtures", "1", 2025, fixtures),
+    ])
+    got = PY.fixture_rows(p, PY.teams_rows(p)).collect()
+    assert [(r.match_id, r.is_home, r.goals_for, r.result) for r in got] == [("9", True, 2, "W")]
