@@ -231,3 +231,47 @@ def test_fixture_side_uses_the_team_name_of_the_same_season(spark):
     ])
     got = PY.fixture_rows(p, PY.teams_rows(p)).collect()
     assert [(r.match_id, r.is_home, r.goals_for, r.result) for r in got] == [("9", True, 2, "W")]
+
+
+def test_season_rules_of_statements_and_jobs_agree_on_two_seasons(spark, tmp_path):
+    # Invented league-API fetches of two seasons, the club renamed between them.
+    import duckdb
+
+    from .helpers import bag
+
+    def teams(name):
+        return json.dumps({"content": [{"id": "1", "name": name, "club": {"abbr": "ALD"}, "grounds": []}]})
+
+    def roster(pid):
+        return json.dumps({"pageInfo": {"numPages": 1}, "content": [
+            {"playerId": pid, "name": {"display": f"Player {pid}"}, "info": {"shirtNum": "4", "position": "D"},
+             "currentTeam": {"id": "1"}},
+        ]})
+
+    def fixtures(match_id, first):
+        return json.dumps({"content": [
+            {"id": match_id, "status": "C", "kickoff": {"millis": "1755114300000"}, "outcome": "H",
+             "teams": [{"team": {"name": first}, "score": "1"}, {"team": {"name": "Birch"}, "score": "0"}]},
+        ]})
+
+    def fetch(pid, kind, ref, season, body):
+        return (pid, "league_api", kind, "L1", season, ref, 0, datetime(season, 8, 1), 200, body)
+
+    base = str(tmp_path / "tables")
+    payloads(spark, [
+        fetch(1, "teams", "L1", 2024, teams("Alder")), fetch(2, "roster", "1", 2024, roster("p1")),
+        fetch(3, "fixtures", "1", 2024, fixtures("8", "Alder")),
+        fetch(4, "teams", "L1", 2025, teams("Alder FC")), fetch(5, "roster", "1", 2025, roster("p2")),
+        fetch(6, "fixtures", "1", 2025, fixtures("9", "Alder FC")),
+    ]).write.parquet(f"{base}/payloads.parquet")
+    spark.createDataFrame([("wins", "Wins")], "stat_key string, label string").write.parquet(f"{base}/stat_labels.parquet")
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("payloads", "stat_labels"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet/*.parquet')")
+    for job, sql in [(PP.load_summary, PP.LOAD_SUMMARY_SQL), (PP.flatten_fixtures, PP.FLATTEN_FIXTURES_SQL)]:
+        assert bag(job(spark, base).collect()) == bag(con.execute(sql).fetchall())
+    assert [tuple(r) for r in PP.load_summary(spark, base).collect()] == [("L1", 1, 1, 1)]
+    fixtures_seen = {(r.match_id, r.is_home) for r in PP.flatten_fixtures(spark, base).collect()}
+    assert fixtures_seen == {("8", True), ("9", True)}
