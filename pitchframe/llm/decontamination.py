@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm.text_arrays import ngram_hashes, slices, words_of
+from pitchframe.llm.text_arrays import lists, ngram_hashes, slices, words_of
 from pitchframe.sources.tables import read_table, shared_dir
 
 SEED_WORDS = 5
@@ -58,12 +58,6 @@ def tiled_words(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) ->
         covered, longest = covered + low, low
 
 
-def _lists(values: np.ndarray, group: np.ndarray, groups: np.ndarray) -> pa.ListArray:
-    """One list per group, from values ordered by group."""
-    ends = np.append(np.searchsorted(group, groups), len(values) if len(groups) == 0 else np.searchsorted(group, groups[-1], side="right"))
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
-
-
 def _folded(text: str = "text") -> Column:
     return F.coalesce(F.lower(text), F.lit(""))
 
@@ -76,7 +70,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
             w = words_of(part["text"])
             seeds, at = ngram_hashes(w, SEED_WORDS)
             texts = np.arange(part.num_rows)
-            yield pa.RecordBatch.from_arrays([part["item_id"], part["item"], _lists(w.hash, w.text, texts), _lists(seeds, w.text[at], texts)], names=["item_id", "item", "words", "seeds"])
+            yield pa.RecordBatch.from_arrays([part["item_id"], part["item"], lists(w.hash, w.text, texts), lists(seeds, w.text[at], texts)], names=["item_id", "item", "words", "seeds"])
 
     texts = benchmark.select("item_id", _folded().alias("text")).groupBy("text").agg(F.min("item_id").alias("item_id"))
     kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -110,7 +104,7 @@ def shared_passages(texts: DataFrame, marks: np.ndarray) -> DataFrame:
             inside[ends], words[ends] = True, 0
             found = np.unique(w.text[at])
             kept = np.flatnonzero(inside[:-1] & np.isin(w.text, found)[: len(w.text)])
-            yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(found)), _lists(seeds, w.text[at], found), _lists(words[kept], w.text[kept], found)], names=["node", "seeds", "passages"])
+            yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(found)), lists(seeds, w.text[at], found), lists(words[kept], w.text[kept], found)], names=["node", "seeds", "passages"])
 
     return texts.select("node", "text").mapInArrow(spotted, "node long, seeds array<long>, passages array<long>")
 

@@ -122,3 +122,9 @@ def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 def sums(values: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     """Sum of values for each of n groups."""
     return np.bincount(group, weights=values, minlength=n)
+
+
+def lists(values: np.ndarray, group: np.ndarray, groups: np.ndarray) -> pa.ListArray:
+    """One list for each of the ordered groups, from values ordered by group. Unsigned 64-bit values become signed."""
+    ends = np.concatenate([np.searchsorted(group, groups), np.searchsorted(group, groups[-1:], side="right")]) if len(groups) else np.zeros(1)
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))
