@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm.components import connected_components
+from pitchframe.llm.row_keys import chosen_rows, id_order, keyed
 from pitchframe.llm.text_arrays import Words, mix, ngram_hashes, slices, words_of
 from pitchframe.sources.tables import read_table, shared_dir
 
@@ -152,10 +153,10 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every document with its text's ``node``, and the links (``a``, ``b``) between different texts of similarity 0.8 or more."""
+    """Every document with its row key and its text's ``node``, and the links (``a``, ``b``) between different texts of similarity 0.8 or more."""
     shared_dir(documents.sparkSession)
     idf = word_weights(documents)
-    source = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
+    source = keyed(documents).select("doc_id", "_key", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
 
     def signed(batches):
         for part in slices(batches):
@@ -164,13 +165,13 @@ def near_duplicate_links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             empty = np.bincount(sets[0], minlength=part.num_rows) == 0
             ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, keys.shape[1]))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~empty].ravel()))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["node"], bands], names=["doc_id", "node", "bands"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["_key"], part["node"], bands], names=["doc_id", "_key", "node", "bands"])
 
-    signatures = source.mapInArrow(signed, "doc_id long, node long, bands array<long>").checkpoint()
-    texts = signatures.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("first_id"))
+    signatures = source.mapInArrow(signed, "doc_id long, _key long, node long, bands array<long>").checkpoint()
+    texts = signatures.groupBy("node").agg(F.first("bands").alias("bands"), F.min("_key").alias("first"))
     pairs = candidate_pairs(texts).checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "first_id"), "node")
-    found = source.join(ends.withColumnRenamed("node", "end"), F.col("node").eqNullSafe(F.col("end")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", F.col("first").alias("_key")), "node")
+    found = source.select("_key", "text").join(ends, "_key").select("node", "text")
     both = pairs.join(found.select(F.col("node").alias("a"), "text"), "a").join(found.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
 
     def compared(batches):
@@ -178,7 +179,13 @@ def near_duplicate_links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             close = pa.array(weighted_jaccard(part["text"], part["other"], idf) >= SIMILARITY)
             yield part.select(["a", "b"]).filter(close)
 
-    return signatures.select("doc_id", "node"), both.select("a", "b", "text", "other").mapInArrow(compared, "a long, b long")
+    return signatures.select("doc_id", "_key", "node"), both.select("a", "b", "text", "other").mapInArrow(compared, "a long, b long")
+
+
+def _rooted(documents: DataFrame) -> DataFrame:
+    """Every document with the ``root`` of its class."""
+    members, links = near_duplicate_links(documents)
+    return members.join(connected_components(links), "node", "left").select("doc_id", "_key", F.coalesce("root", "node").alias("root"))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -189,13 +196,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     equal texts. A class of only null ids has a null class. Repeated rows keep
     their rows. Copies of one text are compared once.
     """
-    members, links = near_duplicate_links(documents)
-    roots = connected_components(links)
-    rooted = members.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    rooted = _rooted(documents)
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(classes, "root").select("doc_id", "class_id")
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each class, that with the smallest id, with all its columns."""
+    first = _rooted(documents).groupBy("root").agg(F.min(F.struct(id_order().alias("id"), "_key")).alias("first"))
+    return chosen_rows(documents, first.select("first._key"))
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"))

@@ -14,9 +14,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.llm.row_keys import id_order, keyed
 from pitchframe.llm.text_arrays import eight_bytes, joined_bytes, lists, mix, slices, span_hashes
 from pitchframe.sources.tables import read_table, shared_dir
 
@@ -62,16 +63,6 @@ class Runs:
         return span_hashes(self.data, self.first, self.end - self.first + LENGTH - 1)
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """The documents with ``_key``, a hash of id and text."""
-    return documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-
-
-def _order(doc_id: str = "doc_id") -> Column:
-    """Documents without an id count as the last."""
-    return F.coalesce(doc_id, F.lit(2**63 - 1))
-
-
 def _flat(table: pa.Table, column: str) -> np.ndarray:
     return table[column].combine_chunks().flatten().to_numpy()
 
@@ -120,7 +111,7 @@ def compared_runs(texts: DataFrame, groups: int) -> DataFrame:
         places = [lists(nth[state == k], text[state == k], used) if len(used) else pa.array([], pa.list_(pa.int32())) for k in (1, 2, 3)]
         return pa.table([pa.array(key[used]), *places], names=["_key", "repeated", "open", "crowded"])
 
-    rows = texts.select("text", "_key", _order().alias("id")).mapInArrow(send, sent)
+    rows = texts.select("text", "_key", id_order().alias("id")).mapInArrow(send, sent)
     found = rows.groupBy("bucket").applyInArrow(classify, "_key long, repeated array<int>, open array<int>, crowded array<int>")
     return found.groupBy("_key").agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("repeated", "open", "crowded")])
 
@@ -150,7 +141,7 @@ def open_passages(texts: DataFrame, places: DataFrame, groups: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array((mix(deal) % np.uint64(groups)).astype(np.int64)), part["_key"].take(texts_), part["id"].take(texts_), pa.array(first - runs.offsets[text]), passages], names=["bucket", "_key", "id", "at", "passage"])
 
     joined = texts.select("doc_id", "text", "_key").join(places.filter("size(open) + size(crowded) > 0"), "_key")
-    return joined.select("text", "_key", _order().alias("id"), "open", "crowded").mapInArrow(cut, "bucket long, _key long, id long, at long, passage binary")
+    return joined.select("text", "_key", id_order().alias("id"), "open", "crowded").mapInArrow(cut, "bucket long, _key long, id long, at long, passage binary")
 
 
 def cover_ranks(data: np.ndarray) -> np.ndarray:
@@ -273,9 +264,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     A character that is cut in part goes as a whole.
     """
 
+    columns = documents.columns
+
     def cut(part, data, offsets, gone):
         texts = [data[a : b - 1][~gone[a : b - 1]].tobytes().decode("utf-8", "ignore") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if name == "text" else part[name] for name in documents.columns], names=documents.columns)
+        return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if name == "text" else part[name] for name in columns], names=columns)
 
     return map_repeats(documents, cut, documents.schema).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchframe.llm.row_keys import chosen_rows, keyed
 from pitchframe.sources.tables import read_table, shared_dir
 
 #: Words are runs of characters other than space, tab and line breaks.
@@ -77,38 +78,38 @@ def _settled(rows: DataFrame, blocks: Column, turn: int) -> DataFrame:
         group = group.sort_values(["size", "draw"], ascending=False, kind="stable")
         return group.assign(chance=settle(*(group[c].to_numpy() for c in ("chance", "size", "draw"))))
 
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "node", F.lit(turn)), 11) * 2.0**-53
+    draw = F.shiftrightunsigned(F.xxhash64("_key", F.lit(turn)), 11) * 2.0**-53
     ready = rows.withColumn("block", blocks.cast("long")).withColumn("draw", draw)
     return ready.groupBy("source", "block").applyInPandas(block, ready.schema).drop("draw")
 
 
 def mix_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
-    """How often the mix takes every document: ``doc_id``, ``node`` (hash of its text), ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+    """How often the mix takes every document: ``doc_id``, ``_key``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
     The size is the number of words; null and empty texts have none and are
     not taken. Equal rows are drawn apart. The same documents give the same
     plan, however they are stored.
     """
     shared_dir(documents.sparkSession)
-    sizes = documents.select("doc_id", "source", F.xxhash64("text").alias("node"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sizes = keyed(documents).select("doc_id", "source", "_key", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     targets = source_targets(sizes, weights, share, most).checkpoint()
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("whole", F.floor(rate)).withColumn("chance", rate - F.col("whole"))
     blocks = F.ceil(F.col("documents") / BLOCK_ROWS)
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
-    rows = _settled(planned.filter(is_open), F.pmod(F.xxhash64("doc_id", "node"), blocks), 0).checkpoint()
+    rows = _settled(planned.filter(is_open), F.pmod(F.xxhash64("_key"), blocks), 0).checkpoint()
     done = [planned.filter(~is_open), rows.filter(~is_open).drop("block")]
     width, turn = targets.agg(F.max(blocks)).first()[0] or 1, 1
     while width > 1:
         rows = _settled(rows.filter(is_open), F.floor(F.col("block") / FAN_IN), turn).checkpoint()
         done.append(rows.filter(~is_open).drop("block"))
         width, turn = -(-width // FAN_IN), turn + 1
-    last = F.shiftrightunsigned(F.xxhash64("doc_id", "node", F.lit(-1)), 11) * 2.0**-53
+    last = F.shiftrightunsigned(F.xxhash64("_key", F.lit(-1)), 11) * 2.0**-53
     done.append(rows.filter(is_open).drop("block").withColumn("chance", (last < F.col("chance")).cast("double")))
     every = done[0]
     for more in done[1:]:
         every = every.unionByName(more)
-    return every.select("doc_id", "node", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
+    return every.select("doc_id", "_key", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
 
 
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
@@ -116,9 +117,8 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, sh
 
     Repeated rows are returned once, with their copies added up.
     """
-    plan = mix_plan(documents, weights, share, most).groupBy(F.col("doc_id").alias("id"), "node").agg(F.sum("copies").alias("copies")).filter("copies > 0")
-    texts = documents.withColumn("_node", F.xxhash64("text")).dropDuplicates(["doc_id", "_node"])
-    return texts.join(plan, texts["doc_id"].eqNullSafe(plan["id"]) & (texts["_node"] == plan["node"])).select(*(documents.columns), plan["copies"])
+    plan = mix_plan(documents, weights, share, most).groupBy("_key").agg(F.sum("copies").alias("copies"))
+    return chosen_rows(documents, plan.filter("copies > 0"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
