@@ -23,7 +23,7 @@ from pitchframe.sources.tables import read_table, shared_dir
 
 LENGTH, ANCHOR = 50, 20
 #: Text whose runs are compared in one group, and suffixes sorted at a time.
-GROUP_BYTES, BLOCK_SUFFIXES = 32_000_000, 1_000_000
+GROUP_BYTES, BLOCK_SUFFIXES = 10_000_000, 400_000
 #: An anchor with more different runs than this is dealt to groups by 50-byte strings instead.
 CROWDED = 20_000
 #: Positions whose remainder by 7 is in COVER are ranked. Any two positions reach two of them by one step of under 7.
