@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm.components import connected_components
-from pitchframe.llm.row_keys import chosen_rows, id_order, keyed
+from pitchframe.llm.row_keys import chosen_rows, id_order, keyed, plain
 from pitchframe.llm.text_arrays import Words, mix, ngram_hashes, slices, words_of
 from pitchframe.sources.tables import read_table, shared_dir
 
@@ -202,7 +202,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id, with all its columns."""
+    """One document of each class, that with the smallest id, with all its columns but those that begin with an underscore."""
+    documents = plain(documents)
     first = _rooted(documents).groupBy("root").agg(F.min(F.struct(id_order().alias("id"), "_key")).alias("first"))
     return chosen_rows(documents, first.select("first._key"))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm.row_keys import id_order, keyed
+from pitchframe.llm.row_keys import id_order, keyed, plain
 from pitchframe.llm.text_arrays import eight_bytes, joined_bytes, lists, mix, slices, span_hashes
 from pitchframe.sources.tables import read_table, shared_dir
 
@@ -261,8 +261,10 @@ def passage_digests(documents: DataFrame) -> DataFrame:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of ``text``; those left without a word are dropped.
 
-    A character that is cut in part goes as a whole.
+    A character that is cut in part goes as a whole. Columns that begin with an
+    underscore are left out.
     """
+    documents = plain(documents)
 
     columns = documents.columns
 

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def plain(documents: DataFrame, *added: str) -> DataFrame:
+    """The documents without columns named like those that a job adds: any that begin with an underscore, and ``added``."""
+    return documents.drop(*[c for c in documents.columns if c.startswith("_") or c in added])
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """The documents with ``_key``, a hash of id and text."""
     return documents.withColumn("_key", F.xxhash64("doc_id", "text"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchframe.llm.row_keys import chosen_rows, keyed
+from pitchframe.llm.row_keys import chosen_rows, keyed, plain
 from pitchframe.sources.tables import read_table, shared_dir
 
 #: Words are runs of characters other than space, tab and line breaks.
@@ -115,8 +115,10 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
     """The documents that the mix takes, with all their columns and the number of ``copies``.
 
-    Repeated rows are returned once, with their copies added up.
+    Repeated rows are returned once, with their copies added up. Columns named
+    ``copies`` or beginning with an underscore are left out.
     """
+    documents = plain(documents, "copies")
     plan = mix_plan(documents, weights, share, most).groupBy("_key").agg(F.sum("copies").alias("copies"))
     return chosen_rows(documents, plan.filter("copies > 0"))
 
