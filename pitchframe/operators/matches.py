@@ -47,14 +47,11 @@ def current_games(games: DataFrame) -> DataFrame:
 
     Records with the same game and arrival time are copies, so the pick is
     unique. Late records and corrections win whatever order they arrive in.
+    Each column is picked on its own, so Spark reads and shuffles only the
+    columns that a job uses.
     """
     cols = [c for c in games.columns if c != "game_id"]
-    rec = F.struct(*[F.col(c) for c in cols])
-    return (
-        games.groupBy("game_id")
-        .agg(F.max_by(rec, F.col("ingested_at")).alias("r"))
-        .select("game_id", *[F.col(f"r.{c}").alias(c) for c in cols])
-    )
+    return games.groupBy("game_id").agg(*[F.max_by(c, "ingested_at").alias(c) for c in cols])
 
 
 def with_matchday(games: DataFrame) -> DataFrame:

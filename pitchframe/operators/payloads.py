@@ -241,8 +241,7 @@ def payload_status(payloads: DataFrame) -> DataFrame:
     inners = F.regexp_extract_all(body, F.lit(_VAR_PATTERN), 2)
     any_decodes = F.exists(inners, lambda s: decode_embedded(s).isNotNull())
     xg_ok = any_decodes & ((F.col("kind") != "league_page") | F.array_contains(found, "teamsData"))
-    parsed = F.try_parse_json(body)
-    json_ok = parsed.isNotNull() & F.trim(body).startswith("{")
+    json_ok = F.json_object_keys(body).isNotNull()  # null for anything but an object
     ok = F.when(F.col("provider") == "xg", xg_ok).otherwise(json_ok)
     status = F.when(failed, "failed").when(F.coalesce(ok, F.lit(False)), "ok").otherwise("unparseable")
     return payloads.withColumn("status", status)

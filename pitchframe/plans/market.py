@@ -179,9 +179,6 @@ def value_by_season(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Months a valuation keeps counting for its club when the player is not valued again.
-DEFAULT_STALE_MONTHS = 12
-
 CLUB_VALUE_TREND_SQL = """
 WITH v AS (
   SELECT player_id, CAST(date_trunc('month', date) AS DATE) AS month, date, recorded_at,
@@ -196,7 +193,7 @@ h AS (SELECT CAST(date_trunc('month', max(date)) + INTERVAL 1 MONTH AS DATE) AS
 spans AS (
   SELECT club_id, value, month AS since,
          least(coalesce(lead(month) OVER (PARTITION BY player_id ORDER BY month), DATE '9999-12-01'),
-               CAST(month + INTERVAL 12 MONTH AS DATE), (SELECT horizon FROM h)) AS until
+               (SELECT horizon FROM h)) AS until
   FROM last),
 months AS (
   SELECT CAST(unnest(generate_series(min(since), max(until), INTERVAL 1 MONTH)) AS DATE) AS month FROM spans)
@@ -207,12 +204,13 @@ GROUP BY s.club_id, m.month
 """
 
 
-def value_trend(valuations: DataFrame, stale_months: int = DEFAULT_STALE_MONTHS) -> DataFrame:
+def value_trend(valuations: DataFrame, stale_months: int | None = None) -> DataFrame:
     """Squad value of every club in every month, carried forward between valuations.
 
     A player counts for the club of their latest valid valuation, at that
-    value, from its month until the month of their next valuation, for at
-    most ``stale_months`` months, and never past the last month of the data.
+    value, from its month until the month of their next valuation, and never
+    past the last month of the data. ``stale_months`` limits how long a
+    valuation counts; by default there is no limit.
     Unlike the per-date sums, a month in which few players were revalued
     keeps the value of the rest of the squad.
 
@@ -223,7 +221,7 @@ def value_trend(valuations: DataFrame, stale_months: int = DEFAULT_STALE_MONTHS)
     therefore orders at most one row per month, however many valuation rows
     the club holds.
     """
-    if stale_months < 1:
+    if stale_months is not None and stale_months < 1:
         raise ValueError("stale_months must be at least 1")
     valid = valuations.filter(
         F.col("date").isNotNull() & F.col("market_value_in_eur").isNotNull() & (F.col("market_value_in_eur") >= 0)
@@ -241,7 +239,7 @@ def value_trend(valuations: DataFrame, stale_months: int = DEFAULT_STALE_MONTHS)
         F.col("v.current_club_id").alias("current_club_id"),
         F.col("v.market_value_in_eur").alias("value"),
         F.col("month"),
-        F.least(F.coalesce(following, horizon), F.add_months("month", stale_months), horizon).alias("until"),
+        F.least(F.coalesce(following, horizon), horizon if stale_months is None else F.add_months("month", stale_months), horizon).alias("until"),
     )
     deltas = spans.select(
         "current_club_id",
@@ -267,7 +265,7 @@ def value_trend(valuations: DataFrame, stale_months: int = DEFAULT_STALE_MONTHS)
     )
 
 
-def club_value_trend(spark: SparkSession, base: str, stale_months: int = DEFAULT_STALE_MONTHS) -> DataFrame:
+def club_value_trend(spark: SparkSession, base: str, stale_months: int | None = None) -> DataFrame:
     """Monthly squad value of every club, each player carried at their latest valuation."""
     return value_trend(read_table(spark, base, "valuations"), stale_months)
 
@@ -345,11 +343,14 @@ def balance(transfers: DataFrame, pattern: str) -> DataFrame:
         s = F.sum(F.when(F.col("direction") == direction, F.col("transfer_fee")))
         return F.coalesce(s, F.lit(0)).cast("decimal(28,2)")
 
-    g = t.rollup("transfer_season").agg(
+    sums = [
         total("IN").alias("spent"),
         total("OUT").alias("received"),
         F.count_if(F.col("transfer_fee").isNull()).cast("int").alias("unknown_fees"),
-    )
+    ]
+    # An aggregate without keys gives the overall row even when no transfer matches.
+    overall = t.agg(*sums).select(F.lit(None).cast("string").alias("transfer_season"), "*")
+    g = t.groupBy("transfer_season").agg(*sums).unionByName(overall)
     return g.select(
         "transfer_season", "spent", "received",
         (F.col("received") - F.col("spent")).cast("decimal(28,2)").alias("net"), "unknown_fees",

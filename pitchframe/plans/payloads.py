@@ -465,7 +465,7 @@ def club_match_rows(payloads: DataFrame) -> DataFrame:
     gag = F.when(is_home, ag).otherwise(hg)
     return m.select(
         "league", "season", "team_id", F.col("m.id").alias("match_id"),
-        F.to_date(F.substring(F.col("m.datetime"), 1, 10)).alias("date"),
+        F.substring("m.datetime", 1, 10).try_cast("date").alias("date"),
         is_result.alias("is_result"), is_home.alias("is_home"),
         F.when(is_home, F.col("m.a.title")).otherwise(F.col("m.h.title")).alias("opponent"),
         gf.alias("goals_for"), gag.alias("goals_against"),

@@ -151,14 +151,14 @@ def read_player_xg_csv(spark: SparkSession, path: str, league: str, season: int)
     return bound.select(F.lit(league).alias("league"), F.lit(season).cast("int").alias("season"), *bound.columns)
 
 
-def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON documents (one per file, or JSON Lines) with a declared schema.
+def read_documents(spark: SparkSession, path: str, schema: T.StructType, one_per_file: bool = False) -> DataFrame:
+    """Read JSON Lines, or with ``one_per_file`` a document or an array of them per file, with a declared schema.
 
     A missing path gives an empty table of that schema, so an optional
     input does not fail the job.
     """
     try:
-        return spark.read.schema(schema).option("multiLine", True).json(path)
+        return spark.read.schema(schema).option("multiLine", one_per_file).json(path)
     except Exception as e:  # an optional document that was never written
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], schema)

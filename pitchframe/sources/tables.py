@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import tempfile
@@ -55,19 +56,27 @@ def version_dir(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/versions/run={run_id(spark)}"
 
 
-def job_root(spark: SparkSession, job: str, base: str) -> str:
-    """Folder holding every run's version of a job's output over the tables in ``base``."""
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+def job_root(spark: SparkSession, job: str, base: str, *parameters: object) -> str:
+    """Folder holding every run's version of a job's output over the tables in ``base``.
+
+    Other parameters have other folders. A path in a remote store is taken as
+    it is given, so it does not depend on the working directory.
+    """
+    path = base.rstrip("/") if "://" in base else os.path.abspath(base)
+    tag = hashlib.sha1("\n".join([path, *map(repr, parameters)]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/pitchframe/{job}/{tag}"
 
 
-def output_dir(spark: SparkSession, job: str, base: str) -> str:
-    """This run's output folder for a job over the tables in ``base``.
+_calls = itertools.count(1)
+
+
+def output_dir(spark: SparkSession, job: str, base: str, *parameters: object) -> str:
+    """A new output folder for one call of a job over the tables in ``base``.
 
-    Calling the job again in the same run replaces its own output; a later
-    run writes a new version beside it.
+    Every call has its own version, so tables that an earlier call returned
+    stay readable.
     """
-    return version_dir(spark, job_root(spark, job, base))
+    return f"{version_dir(spark, job_root(spark, job, base, *parameters))}-{next(_calls):06d}"
 
 
 def _missing(e: Exception) -> bool:

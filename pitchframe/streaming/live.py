@@ -111,6 +111,16 @@ def merge_games_batch(batch: DataFrame, games_root: str, standings_root: str) ->
     batch.unpersist()
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema: StructType, files_per_batch: int = 16) -> DataFrame:
+    """Stream a delivered table, which is one Parquet file or a folder of them.
+
+    A pattern finds both; a plain path to a single file is not accepted for
+    streams.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")
+
+
 def run_live_standings(games_stream: DataFrame, out: str, available_now: bool = True):
     """Start the stream that keeps league tables current; returns the streaming query."""
     writer = (
@@ -135,12 +145,7 @@ def live_league_standings(spark: SparkSession, base: str) -> DataFrame:
     """
     out = output_dir(spark, "live_league_standings", base)
     schema = spark.read.parquet(f"{base.rstrip('/')}/games.parquet").schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "games.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(base)
-    )
+    stream = table_stream(spark, base, "games", schema)
     q = run_live_standings(stream, out)
     q.awaitTermination()
     return stored_standings(spark, out)
@@ -173,14 +178,9 @@ def merge_values_batch(batch: DataFrame, pattern: str, rows_root: str, totals_ro
 
 def live_squad_value(spark: SparkSession, base: str, pattern: str = "Vallmar") -> DataFrame:
     """Per-date squad value of a club-name pattern kept current as valuation records arrive."""
-    out = output_dir(spark, "live_squad_value", base)
+    out = output_dir(spark, "live_squad_value", base, pattern)
     schema = spark.read.parquet(f"{base.rstrip('/')}/valuations.parquet").schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "valuations.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(base)
-    )
+    stream = table_stream(spark, base, "valuations", schema)
     q = (
         stream.writeStream.foreachBatch(
             lambda df, epoch: merge_values_batch(df, pattern, f"{out}/rows", f"{out}/totals")

@@ -65,6 +65,12 @@ def test_read_documents_and_missing_path(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/docs")
     with open(f"{scratch_dir}/docs/a.json", "w") as f:
         json.dump({"league": "L1", "teams": {"St. Alder": 3, "Birch": None}}, f, indent=2)
-    got = feeds.read_documents(spark, f"{scratch_dir}/docs", schema).first()
+    got = feeds.read_documents(spark, f"{scratch_dir}/docs", schema, one_per_file=True).first()
     assert got.teams == {"St. Alder": 3, "Birch": None}
     assert feeds.read_documents(spark, f"{scratch_dir}/nothing", schema).count() == 0
+
+
+def test_read_documents_takes_every_line(spark, scratch_dir):
+    write(f"{scratch_dir}/lines/a.json", '{"league": "L1"}\n{"league": "L2"}\n{"league": "L3"}\n')
+    schema = T.StructType([T.StructField("league", T.StringType())])
+    assert sorted(r.league for r in feeds.read_documents(spark, f"{scratch_dir}/lines", schema).collect()) == ["L1", "L2", "L3"]

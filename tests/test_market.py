@@ -148,3 +148,8 @@ def test_net_by_club_counts_both_sides_of_each_move(spark):
     assert got[(7, "25/26")].received == Decimal("0.00")
     assert (got[(5, "24/25")].arrivals, got[(5, "24/25")].spent) == (1, Decimal("0.00"))
     assert len(got) == 6
+
+
+def test_transfer_balance_without_matches_has_the_overall_row(spark, small_dir):
+    row = MK.transfer_balance(spark, small_dir, "no such club").collect()
+    assert [tuple(r) for r in row] == [(None, 0, 0, 0, 0)]

@@ -46,6 +46,16 @@ def test_live_squad_value_matches_batch(spark, small_dir):
     assert bag(got) == bag(want)
 
 
+def test_live_jobs_read_tables_stored_as_folders(spark, small_dir, scratch_dir):
+    for name in ("games", "valuations"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    values = live.live_squad_value(spark, scratch_dir)
+    assert live.live_squad_value(spark, scratch_dir, "no such club").count() == 0
+    assert bag(values.collect()) == bag(MK.squad_value_history(spark, small_dir).collect())
+    got = live.live_league_standings(spark, scratch_dir).collect()
+    assert got and bag(got) == bag(live.live_league_standings(spark, small_dir).collect())
+
+
 def standings_batch(spark, ts, league, teams):
     """Invented standings rows of one fetch: one league, season 2025, the listed teams in order."""
     rows = [
