@@ -34,14 +34,21 @@ class Layout:
 
 
 _SPOKEN_BY = "CASE lower(m.`from`) WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.`from` END"
+
+
+def _exchange(asked: str, answered: str) -> str:
+    """Turns of a user and an assistant from two SQL expressions."""
+    return f"array(named_struct('role', 'user', 'text', {asked}), named_struct('role', 'assistant', 'text', {answered}))"
+
+
 LAYOUTS = (
     Layout(("role", "text", "turn"), "array(struct(role, text))", per_turn=True),
     Layout(("messages[].content", "messages[].role"), "transform(messages, m -> struct(m.role, m.content))"),
     Layout(("conversations[].from", "conversations[].value"), f"transform(conversations, m -> struct({_SPOKEN_BY}, m.value))"),
-    Layout(("prompt", "response"), "array(struct('user', prompt), struct('assistant', response))"),
-    Layout(("prompt", "completion"), "array(struct('user', prompt), struct('assistant', completion))"),
-    Layout(("instruction", "output"), "array(struct('user', instruction), struct('assistant', output))"),
-    Layout(("input", "instruction", "output"), "array(struct('user', concat_ws('\\n\\n', instruction, nullif(input, ''))), struct('assistant', output))"),
+    Layout(("prompt", "response"), _exchange("prompt", "response")),
+    Layout(("prompt", "completion"), _exchange("prompt", "completion")),
+    Layout(("instruction", "output"), _exchange("instruction", "output")),
+    Layout(("input", "instruction", "output"), _exchange("concat_ws('\\n\\n', instruction, nullif(input, ''))", "output")),
 )
 
 
