@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.columns import clean_position, position_rank, result_code, trim_ws
 from pitchframe.operators import payloads as PY
 from pitchframe.operators import standings as S
-from pitchframe.sources.sinks import replace_partitions, stored_table, write_json_documents, write_partitioned
+from pitchframe.sources.sinks import stored_table, write_json_documents, write_partitioned
 from pitchframe.sources.tables import job_root, latest_version, output_dir, read_table, version_dir
 
 
@@ -350,14 +350,19 @@ def xg_tables(payloads: DataFrame) -> DataFrame:
 def xg_league_tables(spark: SparkSession, base: str) -> DataFrame:
     """League tables rebuilt from stored expected-goals league pages, merged into the stored
     tables by league and season; page outcomes are counted alongside."""
-    out = output_dir(spark, "xg_league_tables", base)
+    out, kept = output_dir(spark, "xg_league_tables", base), job_root(spark, "xg_league_tables_stored", base)
     p = _payloads(spark, base)
-    tables = xg_tables(p).checkpoint()
-    replace_partitions(tables, f"{out}/tables", ["league", "season"])
+    tables = xg_tables(p)
+    stored = latest_version(spark, kept, tables.schema)
+    if stored is not None:
+        tables = tables.checkpoint()
+        tables = tables.unionByName(stored.join(tables.select("league", "season").distinct(), ["league", "season"], "left_anti"))
+    path = output_dir(spark, "xg_league_tables_stored", base)
+    write_partitioned(tables.checkpoint(), path, ["league", "season"])
     pages = PY.payload_status(p.filter((F.col("provider") == "xg") & (F.col("kind") == "league_page"))).drop("body")
     counts = pages.groupBy("league", "season", "status").agg(F.count(F.lit(1)).alias("pages"))
     write_partitioned(counts, f"{out}/page_status", ["league"])
-    return stored_table(tables, f"{out}/tables")
+    return stored_table(tables, path)
 
 
 # Shape of one team record of the embedded team histories, for DuckDB.
