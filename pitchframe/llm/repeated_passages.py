@@ -22,8 +22,8 @@ from pitchframe.llm.text_arrays import eight_bytes, joined_bytes, lists, mix, sl
 from pitchframe.sources.tables import read_table, shared_dir
 
 LENGTH, ANCHOR = 50, 20
-#: Text whose runs are compared in one group, and suffixes sorted at a time.
-GROUP_BYTES, BLOCK_SUFFIXES = 10_000_000, 400_000
+#: Bytes of text for each group of runs and each, smaller, group of passages to sort; and suffixes sorted at a time.
+RUN_GROUP_BYTES, PASSAGE_GROUP_BYTES, BLOCK_SUFFIXES = 24_000_000, 10_000_000, 400_000
 #: An anchor with more different runs than this is dealt to groups by 50-byte strings instead.
 CROWDED = 20_000
 #: Positions whose remainder by 7 is in COVER are ranked. Any two positions reach two of them by one step of under 7.
@@ -217,9 +217,9 @@ def map_repeats(documents: DataFrame, result: Callable, schema: str) -> DataFram
     """Call ``result`` with slices of the documents, their joined bytes, offsets, and a mark on each repeated byte."""
     shared_dir(documents.sparkSession)
     texts = keyed(documents)
-    groups = -(-(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // GROUP_BYTES)
-    places = compared_runs(texts, groups).checkpoint()
-    found = open_passages(texts, places, groups).groupBy("bucket").applyInArrow(_repeats_in_group, "_key long, begin long, end long")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    places = compared_runs(texts, -(-size // RUN_GROUP_BYTES)).checkpoint()
+    found = open_passages(texts, places, -(-size // PASSAGE_GROUP_BYTES)).groupBy("bucket").applyInArrow(_repeats_in_group, "_key long, begin long, end long")
     single = found.groupBy("_key").agg(F.collect_set(F.struct("begin", "end")).alias("pairs")).select("_key", F.col("pairs.begin").alias("_begin"), F.col("pairs.end").alias("_end"))
     whole = places.select("_key", F.col("repeated").alias("_repeated"))
 
