@@ -437,3 +437,41 @@ def search_transfers(spark: SparkSession, base: str, pattern: str = DEFAULT_PATT
         "player_id", "transfer_date", "transfer_season", "from_club_name", "to_club_name",
         "transfer_fee", "player_name", "direction",
     )
+
+
+FEES_VS_VALUES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers),
+v AS (SELECT player_id, date, arg_max(market_value_in_eur, (recorded_at, market_value_in_eur)) AS value
+      FROM valuations WHERE date IS NOT NULL AND market_value_in_eur IS NOT NULL GROUP BY ALL)
+SELECT t.player_id, player_name, transfer_date, from_club_id, to_club_id, transfer_fee, v.date AS value_date, v.value,
+       transfer_fee - v.value AS premium
+FROM t ASOF LEFT JOIN v ON t.player_id = v.player_id AND t.transfer_date >= v.date
+"""
+
+
+def fee_premiums(transfers: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Every distinct transfer with the player's latest valuation up to its date, and the fee less that value.
+
+    Valuations are first reduced to one per player and day. Both tables are
+    then read in date order within each player, so no transfer is paired with
+    all valuations of its player. Transfers without a player are spread over
+    many groups and have no value.
+    """
+    days = valuations.filter("player_id IS NOT NULL AND date IS NOT NULL AND market_value_in_eur IS NOT NULL").groupBy("player_id", "date").agg(
+        F.max_by("market_value_in_eur", F.struct("recorded_at", "market_value_in_eur")).alias("value")
+    )
+    columns = ["player_id", "player_name", "transfer_date", "from_club_id", "to_club_id", "transfer_fee"]
+    moves = transfers.distinct().select(
+        *columns, F.col("transfer_date").alias("day"), F.lit(True).alias("is_move"),
+        F.when(F.col("player_id").isNull(), F.xxhash64(*columns)).alias("spread"),
+    )
+    known = days.select("player_id", F.col("date").alias("day"), F.lit(False).alias("is_move"), F.struct(F.col("date").alias("value_date"), "value").alias("v"))
+    order = Window.partitionBy("player_id", "spread").orderBy(F.col("day").asc_nulls_first(), "is_move")
+    latest = F.last("v", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = moves.unionByName(known, allowMissingColumns=True).withColumn("v", latest).filter("is_move")
+    return both.select(*columns, "v.value_date", "v.value", (F.col("transfer_fee") - F.col("v.value")).alias("premium"))
+
+
+def fees_vs_values(spark: SparkSession, base: str) -> DataFrame:
+    """Transfer fees against the players' market values at the time of the move."""
+    return fee_premiums(read_table(spark, base, "transfers"), read_table(spark, base, "valuations"))

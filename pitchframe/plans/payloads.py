@@ -10,7 +10,7 @@ from pitchframe.functions.columns import clean_position, position_rank, result_c
 from pitchframe.operators import payloads as PY
 from pitchframe.operators import standings as S
 from pitchframe.sources.sinks import stored_table, write_json_documents, write_partitioned
-from pitchframe.sources.tables import job_root, latest_version, output_dir, read_table, version_dir
+from pitchframe.sources.tables import job_root, latest_version, output_dir, read_table
 
 
 def _payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -38,6 +38,43 @@ def land_payloads(spark: SparkSession, base: str) -> DataFrame:
     return landed.select(*LAND_COLUMNS)
 
 
+def fetch_gaps(payloads: DataFrame) -> DataFrame:
+    """Needed responses that no usable fetch supplies, with the attempts made so far.
+
+    Needed is whatever was ever fetched, the roster, statistics and fixtures
+    of every team in a current teams response, and all pages of every roster.
+    Attempts and needs are summed up together, so nothing is joined.
+    """
+    landed = PY.land(payloads)
+    attempts = landed.select(
+        *PY.ENTITY_KEYS, F.lit(1).alias("attempt"), (F.col("status") == "ok").alias("ok"),
+        F.struct("fetched_at", "payload_id", "http_status").alias("last"),
+    )
+    now = landed.filter("is_current").select("payload_id")
+    teams = PY.parsed_bodies(payloads, "teams", PY.TEAMS_RESPONSE).join(now, "payload_id", "left_semi")
+    of_teams = teams.select("league", "season", F.explode("doc.content.id").alias("entity_ref")).filter("entity_ref IS NOT NULL").select(
+        F.lit("league_api").alias("provider"), F.explode(F.array(*map(F.lit, SECTION_KINDS.values()))).alias("kind"),
+        "league", "season", "entity_ref", F.lit(0).alias("page"),
+    )
+    first = PY.parsed_bodies(payloads, "roster", PY.ROSTER_RESPONSE).filter("page = 0").join(now, "payload_id", "left_semi")
+    last_page = F.coalesce(F.col("doc.pageInfo.numPages").try_cast("double").try_cast("int"), F.lit(1)) - 1
+    more_pages = first.withColumn("last_page", last_page).filter("last_page >= 1").select(
+        "provider", "kind", "league", "season", "entity_ref", F.explode(F.sequence(F.lit(1), "last_page")).alias("page")
+    )
+    needs = of_teams.unionByName(more_pages).withColumns({"attempt": F.lit(0), "ok": F.lit(False)})
+    every = attempts.unionByName(needs, allowMissingColumns=True).groupBy(*PY.ENTITY_KEYS).agg(
+        F.sum("attempt").cast("int").alias("attempts"), F.bool_or("ok").alias("ok"), F.max("last").alias("last")
+    )
+    return every.filter(~F.coalesce("ok", F.lit(False))).select(
+        *PY.ENTITY_KEYS, "attempts", F.col("last.fetched_at").alias("last_attempt"), F.col("last.http_status").alias("last_http_status")
+    )
+
+
+def missing_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Pages and API responses that the reports need and that have to be fetched again."""
+    return fetch_gaps(_payloads(spark, base))
+
+
 def _decodes_sql(inner: str) -> str:
     a = f"url_decode(regexp_replace(replace(replace({inner}, '%', '%25'), '+', '%2B'), '\\\\x([0-9a-fA-F]{{2}})', '%\\1', 'g'))"
     return f"(coalesce(json_valid({a}), false) OR coalesce(json_valid(url_decode({inner})), false))"
@@ -80,6 +117,25 @@ FROM s
 """
 
 
+MISSING_FETCHES_SQL = f"""
+WITH l AS (SELECT l.*, p.http_status, p.body FROM ({LAND_PAYLOADS_SQL}) l JOIN payloads p USING (payload_id)),
+t AS (SELECT league, season, unnest(from_json(body, '{{"content": [{{"id": "VARCHAR"}}]}}').content).id AS entity_ref
+      FROM l WHERE is_current AND kind = 'teams'),
+r AS (SELECT provider, kind, league, season, entity_ref,
+             unnest(range(1, coalesce(TRY_CAST(json_extract_string(body, '$.pageInfo.numPages') AS INTEGER), 1))) AS page
+      FROM l WHERE is_current AND kind = 'roster' AND page = 0),
+n AS (SELECT provider, kind, league, season, entity_ref, page FROM l
+      UNION SELECT 'league_api', k.kind, league, season, entity_ref, 0 FROM t, (VALUES ('roster'), ('team_stats'), ('fixtures')) k(kind)
+            WHERE entity_ref IS NOT NULL
+      UNION SELECT provider, kind, league, season, entity_ref, page FROM r)
+SELECT n.provider, n.kind, n.league, n.season, n.entity_ref, n.page, CAST(count(DISTINCT l.payload_id) AS INTEGER) AS attempts,
+       max(l.fetched_at) AS last_attempt, arg_max(l.http_status, (l.fetched_at, l.payload_id)) AS last_http_status
+FROM n LEFT JOIN l ON l.provider = n.provider AND l.kind = n.kind AND l.league = n.league AND l.season = n.season
+                  AND l.entity_ref = n.entity_ref AND l.page = n.page
+GROUP BY ALL HAVING NOT coalesce(bool_or(l.status = 'ok'), false)
+"""
+
+
 def extract_embedded_json(spark: SparkSession, base: str) -> DataFrame:
     """Decoded JSON text of the data variables embedded in stored expected-goals pages."""
     p = _payloads(spark, base).filter(F.col("provider") == "xg")
@@ -105,13 +161,13 @@ SELECT league, season, t.id AS team_id, t.name, coalesce(nullif(t.shortName, '')
 FROM d
 """
 
-FLATTEN_TEAMS_SQL = f"SELECT * EXCLUDE (season) FROM ({_TEAM_ROWS_SQL})"
+FLATTEN_TEAMS_SQL = _TEAM_ROWS_SQL
 
 
 def flatten_teams(spark: SparkSession, base: str) -> DataFrame:
     """One row per team of each current league-API teams response, with its first ground."""
     return PY.teams_rows(_payloads(spark, base)).select(
-        "league", "team_id", "name", "short_name", "abbr", "ground", "city", "capacity"
+        "league", "season", "team_id", "name", "short_name", "abbr", "ground", "city", "capacity"
     )
 
 
@@ -247,18 +303,20 @@ def flatten_fixtures(spark: SparkSession, base: str) -> DataFrame:
     return _fixtures(spark, base).select(*FIXTURE_COLUMNS)
 
 
-LABEL_STATS_SQL = f"""
-WITH d AS (SELECT league, entity_ref AS team_id,
+_STATS_ROWS_SQL = f"""
+WITH d AS (SELECT league, season, entity_ref AS team_id,
                   from_json(body, '{{"stats": [{{"name": "VARCHAR", "value": "VARCHAR"}}]}}').stats AS st
            FROM ({_CURRENT_OK_SQL}) WHERE kind = 'team_stats' AND json_valid(body)),
-e AS (SELECT league, team_id, generate_subscripts(st, 1) AS ord, unnest(st) AS s FROM d),
-n AS (SELECT league, team_id, ord, s.name AS key, TRY_CAST(s.value AS DOUBLE) AS num FROM e),
-l AS (SELECT league, team_id, key, arg_max(num, ord) AS num FROM n
+e AS (SELECT league, season, team_id, generate_subscripts(st, 1) AS ord, unnest(st) AS s FROM d),
+n AS (SELECT league, season, team_id, ord, s.name AS key, TRY_CAST(s.value AS DOUBLE) AS num FROM e),
+l AS (SELECT league, season, team_id, key, arg_max(num, ord) AS num FROM n
       WHERE num IS NOT NULL AND NOT isnan(num) AND NOT isinf(num) GROUP BY ALL)
-SELECT league, team_id, key, coalesce(sl.label, key) AS label, round_even(num, 2) AS value
+SELECT league, season, team_id, key, coalesce(sl.label, key) AS label, round_even(num, 2) AS value
 FROM l LEFT JOIN stat_labels sl ON sl.stat_key = l.key
 """
 
+LABEL_STATS_SQL = f"SELECT * EXCLUDE (season) FROM ({_STATS_ROWS_SQL})"
+
 
 def label_stats(spark: SparkSession, base: str) -> DataFrame:
     """League-API team statistics with display labels; unknown keys label themselves."""
@@ -266,40 +324,26 @@ def label_stats(spark: SparkSession, base: str) -> DataFrame:
     return s.select("league", "team_id", "key", "label", "value")
 
 
-def wanted_stat_keys(labels: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` keys of the label table in stored order, with their list position.
-
-    The ordered limit runs as a per-partition top-n merged on one task, so
-    only ``n`` rows per partition move, whatever the size of the table; the
-    positions are then numbered over those ``n`` rows.
-    """
-    first = (
-        labels.select("stat_key", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-        .orderBy("_f", "_r")
-        .limit(n)
-    )
-    w = Window.orderBy("_f", "_r")
-    return first.withColumn("ord", F.row_number().over(w)).select(F.col("stat_key").alias("key"), "ord")
-
+#: Team statistics of the overview, in display order.
+KEY_STATS = [
+    "wins", "draws", "losses", "goals", "goals_conceded", "clean_sheet", "total_scoring_att", "ontarget_scoring_att",
+    "big_chance_created", "big_chance_scored", "possession_percentage", "total_pass", "accurate_pass", "total_tackle",
+    "won_tackle", "aerial_won", "saves", "total_cross", "hit_woodwork", "total_yel_card",
+]
 
 KEY_STATS_SQL = f"""
-WITH s AS ({LABEL_STATS_SQL}),
-w AS (SELECT stat_key AS key, row_number() OVER () AS ord FROM stat_labels QUALIFY ord <= 20)
-SELECT team_id, CAST(w.ord AS INTEGER) AS ord, s.key, s.label, round_even(s.value, 1) AS value
-FROM s JOIN w ON w.key = s.key
+SELECT league, season, team_id, CAST(list_position({KEY_STATS}, key) AS INTEGER) AS ord, key, label,
+       round_even(value, 1) AS value
+FROM ({_STATS_ROWS_SQL}) WHERE list_contains({KEY_STATS}, key)
 """
 
 
-def key_stats(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
-    """The listed team metrics per team in list order, rounded to one place.
-
-    The list has at most ``n`` entries, so the keyed join against it is a
-    broadcast of a bounded table.
-    """
+def key_stats(spark: SparkSession, base: str, wanted: list[str] | None = None) -> DataFrame:
+    """The wanted metrics of every team and season, numbered by their place in the list, rounded to one place."""
     s = PY.stats_rows(_payloads(spark, base), read_table(spark, base, "stat_labels"))
-    wanted = F.broadcast(wanted_stat_keys(read_table(spark, base, "stat_labels"), n))
-    return s.join(wanted, "key").select(
-        "team_id", F.col("ord").cast("int").alias("ord"), "key", "label", F.bround("value", 1).alias("value")
+    keys = F.array(*map(F.lit, KEY_STATS if wanted is None else wanted)).cast("array<string>")
+    return s.withColumn("ord", F.array_position(keys, F.col("key")).cast("int")).filter("ord > 0").select(
+        "league", "season", "team_id", "ord", "key", "label", F.bround("value", 1).alias("value")
     )
 
 
@@ -365,6 +409,39 @@ def xg_league_tables(spark: SparkSession, base: str) -> DataFrame:
     return stored_table(tables, path)
 
 
+def team_by_title(payloads: DataFrame, include: str, exclude: str) -> DataFrame:
+    """Per league and season, the first team of the newest usable league page whose title has one text and lacks another.
+
+    An empty ``exclude`` rules out no team. Titles are compared as delivered.
+    """
+    pages = payloads.filter((F.col("provider") == "xg") & (F.col("kind") == "league_page"))
+    usable = PY.payload_status(pages).filter("status = 'ok'")
+    docs = PY.xg_variable(payloads, "league_page", "teamsData", PY.TEAMS_DATA)
+    teams = docs.select("payload_id", "league", "season", F.posexplode_outer("doc").alias("pos", "team_id", "t"))
+    title = F.coalesce("t.title", F.lit(""))
+    found = F.contains(title, F.lit(include)) & (F.lit(exclude == "") | ~F.contains(title, F.lit(exclude)))
+    teams = PY.current(teams.filter(F.col("pos").isNotNull() & found), usable, ["league", "season"])
+    first = F.min_by(F.struct("team_id", F.col("t.title").alias("team")), "pos").alias("first")
+    return teams.groupBy("league", "season").agg(first).select("league", "season", "first.*")
+
+
+def find_team(spark: SparkSession, base: str, include: str = "Vallmar", exclude: str = "Atlètic") -> DataFrame:
+    """A club's provider id in each league page, found by its title."""
+    return team_by_title(_payloads(spark, base), include, exclude)
+
+
+FIND_TEAM_SQL = f"""
+WITH p AS (SELECT league, season, max_by(payload_id, (fetched_at, payload_id)) AS payload_id
+           FROM ({LAND_PAYLOADS_SQL}) WHERE provider = 'xg' AND kind = 'league_page' AND status = 'ok' GROUP BY ALL),
+v AS (SELECT league, season, json, json_keys(json) AS ks FROM ({_VARS_SQL})
+      WHERE variable = 'teamsData' AND json IS NOT NULL AND payload_id IN (SELECT payload_id FROM p)),
+k AS (SELECT league, season, json, generate_subscripts(ks, 1) AS ord, unnest(ks) AS team_id FROM v),
+t AS (SELECT league, season, ord, team_id, json_extract_string(json, '$."' || team_id || '".title') AS team FROM k)
+SELECT league, season, arg_min(team_id, ord) AS team_id, arg_min(team, ord) AS team
+FROM t WHERE contains(team, 'Vallmar') AND NOT contains(team, 'Atlètic') GROUP BY ALL
+"""
+
+
 # Shape of one team record of the embedded team histories, for DuckDB.
 _TEAM_RECORD_JSON = (
     '{"id": "VARCHAR", "title": "VARCHAR", "history": [{"matches": "VARCHAR", "wins": "VARCHAR", '
@@ -524,85 +601,86 @@ def match_xg_series(spark: SparkSession, base: str) -> DataFrame:
 # --- nested API team reports ----------------------------------------------------------------
 
 def api_team_reports(payloads: DataFrame, labels: DataFrame) -> DataFrame:
-    """One nested report per team of each league: venue, ordered squad, labelled stats, match log.
+    """One nested report per team of each league and season: venue, ordered squad, labelled stats, match log.
 
-    Each child table is aggregated to one array per team before the joins
-    (so no join fans out); a section with no current payload is null here.
-
-    The league API serves one season at a time, so each league's reports
-    are for the latest season of its teams responses. Restricting every
-    section to that season keeps one row per (league, team_id) and keeps
-    squads and match logs from growing as fetches of past seasons pile up.
+    Each child table is aggregated to one array per team and season before
+    the joins (so no join fans out); a section without rows is null here.
     """
-    all_teams = PY.teams_rows(payloads)
-    latest = all_teams.groupBy("league").agg(F.max("season").alias("season"))
-
-    def this_season(df: DataFrame) -> DataFrame:
-        return df.join(latest, ["league", "season"], "left_semi")
-
-    teams = this_season(all_teams)
+    keys = ["league", "season", "team_id"]
+    teams = PY.teams_rows(payloads)
     items = PY.paged_items(payloads)
-    squad = this_season(PY.roster_rows(items)).withColumn("position", clean_position(F.col("position")))
+    squad = PY.roster_rows(items).withColumn("position", clean_position(F.col("position")))
     sq_order = F.struct(
         position_rank(F.col("position")).alias("_p"),
         F.when(F.col("shirt") == 0, 1).otherwise(0).alias("_z"),
         F.col("shirt").alias("_s"), F.col("player_id").alias("_i"),
         F.struct("player_id", "name", "shirt", "position", "country").alias("r"),
     )
-    squads = squad.groupBy("league", F.col("team_id")).agg(
+    squads = squad.groupBy(*keys).agg(
         F.transform(F.sort_array(F.collect_list(sq_order)), lambda x: x["r"]).alias("squad")
     )
-    stats = this_season(PY.stats_rows(payloads, labels)).groupBy("league", "team_id").agg(
+    stats = PY.stats_rows(payloads, labels).groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("key", "label", "value"))).alias("stats")
     )
-    fx = this_season(PY.fixture_rows(payloads, teams))
+    fx = PY.fixture_rows(payloads, teams)
     mt = F.struct(
         F.col("kickoff").alias("_k"), F.col("match_id").alias("_m"),
         F.struct("match_id", "kickoff", "is_home", "opponent", "goals_for", "goals_against", "result").alias("r"),
     )
-    matches = fx.groupBy("league", "team_id").agg(F.transform(F.sort_array(F.collect_list(mt)), lambda x: x["r"]).alias("matches"))
+    matches = fx.groupBy(*keys).agg(F.transform(F.sort_array(F.collect_list(mt)), lambda x: x["r"]).alias("matches"))
     return (
-        teams.join(squads, ["league", "team_id"], "left")
-        .join(stats, ["league", "team_id"], "left")
-        .join(matches, ["league", "team_id"], "left")
-        .select("league", "team_id", "name", "short_name", "abbr", "ground", "city", "capacity", "squad", "stats", "matches")
+        teams.join(squads, keys, "left")
+        .join(stats, keys, "left")
+        .join(matches, keys, "left")
+        .select(*REPORT_COLUMNS)
     )
 
 
-REPORT_COLUMNS = ["league", "team_id", "name", "short_name", "abbr", "ground", "city", "capacity", "squad", "stats", "matches"]
+REPORT_COLUMNS = ["league", "season", "team_id", "name", "short_name", "abbr", "ground", "city", "capacity", "squad", "stats", "matches"]
+
+
+#: Report section and the kind of response that fills it.
+SECTION_KINDS = {"squad": "roster", "stats": "team_stats", "matches": "fixtures"}
+
+
+def fetched_sections(payloads: DataFrame) -> DataFrame:
+    """Per league, season and team, whether each report section has a usable current response, even one without rows."""
+    p = PY.fetched_ok(payloads).filter(F.col("kind").isin(*SECTION_KINDS.values()))
+    readable = p.filter(F.json_object_keys("body").isNotNull()).select("payload_id", "kind", "league", "season", F.col("entity_ref").alias("team_id"))
+    return PY.current(readable, p).groupBy("league", "season", "team_id").agg(
+        *[F.bool_or(F.col("kind") == kind).alias(f"_has_{section}") for section, kind in SECTION_KINDS.items()]
+    )
 
 
 def league_api_team_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Nested team reports from the league API, one JSON document per team, stored by league.
+    """Nested team reports from the league API, stored as one JSON document per league and season.
 
-    A section with no usable payload in this run keeps the section of the
-    newest stored report (this run's or an earlier run's version), else it
-    is empty; the team always stays. The reports are written into this
-    run's own version folder; earlier versions are only read.
+    A section whose fetch failed keeps that season's section of the newest
+    stored report; one that was fetched without rows, or never, is empty.
+    The team always stays.
     """
-    root = job_root(spark, "league_api_team_reports", base)
-    out = version_dir(spark, root)
-    fresh = api_team_reports(_payloads(spark, base), read_table(spark, base, "stat_labels"))
-    schema = fresh.schema
-    stored = latest_version(spark, root, schema, "json")
+    keys = ["league", "season", "team_id"]
+    p = _payloads(spark, base)
+    reports = api_team_reports(p, read_table(spark, base, "stat_labels"))
+    types = {f.name: f.dataType for f in reports.schema}
+    team = F.struct(*REPORT_COLUMNS[2:])
+    documents = reports.groupBy("league", "season").agg(F.collect_list(team).alias("teams"))
+    stored = latest_version(spark, job_root(spark, "league_api_season_reports", base), documents.schema, "json")
     if stored is not None:
-        previous = stored.select("league", "team_id", *[F.col(c).alias(f"_old_{c}") for c in ("squad", "stats", "matches")])
-        merged = fresh.join(previous, ["league", "team_id"], "left")
-    else:
-        merged = fresh
-        for c in ("squad", "stats", "matches"):
-            merged = merged.withColumn(f"_old_{c}", F.lit(None).cast(schema[c].dataType))
-    for c in ("squad", "stats", "matches"):
-        empty = F.array().cast(schema[c].dataType)
-        merged = merged.withColumn(c, F.coalesce(F.col(c), F.col(f"_old_{c}"), empty))
-    reports = merged.select(*REPORT_COLUMNS).checkpoint()
-    write_json_documents(reports, out, ["league"])
-    return spark.read.schema(schema).json(out).select(*REPORT_COLUMNS)
+        earlier = stored.select("league", "season", F.inline("teams")).select(*keys, *[F.col(c).alias(f"_old_{c}") for c in SECTION_KINDS])
+        reports = reports.join(fetched_sections(p), keys, "left").join(earlier, keys, "left")
+        for c in SECTION_KINDS:
+            failed = ~F.coalesce(F.col(f"_has_{c}"), F.lit(False))
+            reports = reports.withColumn(c, F.coalesce(F.col(c), F.when(failed, F.col(f"_old_{c}"))))
+    for c in SECTION_KINDS:
+        reports = reports.withColumn(c, F.coalesce(F.col(c), F.array().cast(types[c])))
+    out = output_dir(spark, "league_api_season_reports", base)
+    write_json_documents(reports.groupBy("league", "season").agg(F.collect_list(team).alias("teams")), out, ["league", "season"])
+    return spark.read.schema(documents.schema).json(out).select("league", "season", F.inline("teams")).select(*REPORT_COLUMNS)
 
 
 LOAD_SUMMARY_SQL = f"""
-WITH a AS ({_TEAM_ROWS_SQL}),
-t AS (SELECT * FROM a WHERE season = (SELECT max(season) FROM a b WHERE b.league = a.league)),
+WITH t AS ({_TEAM_ROWS_SQL}),
 sq AS (SELECT league, season, entity_ref AS team_id, count(*) AS n FROM ({_PAGED_ITEMS_SQL}) GROUP BY ALL),
 fx AS (SELECT league, season, team_id, count(*) AS n FROM ({_FIXTURE_ROWS_SQL}) GROUP BY ALL)
 SELECT t.league, CAST(count(*) AS INTEGER) AS teams, CAST(coalesce(sum(sq.n), 0) AS INTEGER) AS players,

@@ -153,3 +153,27 @@ def test_net_by_club_counts_both_sides_of_each_move(spark):
 def test_transfer_balance_without_matches_has_the_overall_row(spark, small_dir):
     row = MK.transfer_balance(spark, small_dir, "no such club").collect()
     assert [tuple(r) for r in row] == [(None, 0, 0, 0, 0)]
+
+
+def test_fees_are_compared_with_the_last_value_before_the_move(spark):
+    # Invented moves: repeated, before any valuation, undated, and of an unknown player.
+    def move(player, day, fee):
+        return (player, day, "24/25", 1, 2, "Alder", "Birch", fee, None, "Ana")
+
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    values = [
+        (1, date(2025, 1, 1), Decimal(10), 1, "Alder", early), (1, date(2025, 1, 1), Decimal(8), 1, "Alder", late),
+        (1, date(2025, 3, 1), Decimal(99), 1, "Alder", early), (1, date(2025, 1, 5), None, 1, "Alder", late),
+        (None, date(2025, 1, 1), Decimal(7), 1, "Alder", early),
+    ]
+    moves = [
+        move(1, date(2025, 1, 6), Decimal(20)), move(1, date(2025, 1, 6), Decimal(20)), move(1, date(2024, 1, 1), Decimal(0)),
+        move(1, date(2025, 3, 1), None), move(1, None, Decimal(5)), move(None, date(2025, 2, 1), Decimal(5)),
+    ]
+    rows = MK.fee_premiums(spark.createDataFrame(moves, TR_SCHEMA), spark.createDataFrame(values, VAL_SCHEMA)).collect()
+    got = {(r.player_id, r.transfer_date): (r.value_date, r.value, r.premium) for r in rows}
+    assert len(rows) == 5
+    assert got == {
+        (1, date(2025, 1, 6)): (date(2025, 1, 1), 8, 12), (1, date(2024, 1, 1)): (None, None, None),
+        (1, date(2025, 3, 1)): (date(2025, 3, 1), 99, None), (1, None): (None, None, None), (None, date(2025, 2, 1)): (None, None, None),
+    }

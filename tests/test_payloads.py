@@ -139,10 +139,8 @@ def test_label_stats_last_entry_wins(spark):
     assert PY.stats_rows(payloads(spark, rows), labels).filter(F.col("key") == "shots").count() == 0
 
 
-def test_team_reports_keep_a_failed_section_from_the_previous_run(spark, tmp_path, monkeypatch):
+def test_team_reports_keep_only_failed_sections_of_the_previous_call(spark, tmp_path):
     # Invented league-API fetches: a later run whose statistics fetch failed.
-    from pitchframe.sources import tables as TB
-
     teams = json.dumps({"content": [{"id": "1", "name": "Alder FC", "club": {"abbr": "ALD"}, "grounds": []}]})
     stats = json.dumps({"stats": [{"name": "wins", "value": "3"}]})
 
@@ -162,23 +160,27 @@ def test_team_reports_keep_a_failed_section_from_the_previous_run(spark, tmp_pat
     payloads(spark, first).write.parquet(f"{base}/payloads.parquet")
     one = PP.league_api_team_reports(spark, base).collect()[0]
     assert [(s.key, s.value) for s in one.stats] == [("wins", 3.0)]
-    root = TB.job_root(spark, "league_api_team_reports", base)
-    earlier = TB.version_dir(spark, root)
 
     later = [fetch(1, "teams", "L1", 200, teams, 2), fetch(4, "team_stats", "1", 503, "", 2),
              fetch(5, "fixtures", "1", 200, fixtures("10", "4"), 2)]
     payloads(spark, later).write.mode("overwrite").parquet(f"{base}/payloads.parquet")
-    monkeypatch.setattr(TB, "run_id", lambda spark: "9" * 15 + "-later")
-    two = PP.league_api_team_reports(spark, base).collect()[0]
+    again = PP.league_api_team_reports(spark, base)
+    two = again.collect()[0]
     assert [(s.key, s.label, s.value) for s in two.stats] == [("wins", "Wins", 3.0)]
     assert [(m.match_id, m.goals_for, m.result) for m in two.matches] == [("10", 4, "W")]
     assert two.squad == []
-    kept = spark.read.json(earlier).collect()[0]
-    assert [m.match_id for m in kept.matches] == ["9"]
+
+    # Fetched without entries: the sections are empty, not kept; the earlier result stays readable.
+    last = [fetch(1, "teams", "L1", 200, teams, 3), fetch(6, "team_stats", "1", 200, '{"stats": []}', 3),
+            fetch(7, "fixtures", "1", 200, '{"content": []}', 3)]
+    payloads(spark, last).write.mode("overwrite").parquet(f"{base}/payloads.parquet")
+    three = PP.league_api_team_reports(spark, base).collect()[0]
+    assert (three.stats, three.matches) == ([], [])
+    assert [m.match_id for m in again.collect()[0].matches] == ["10"]
 
 
-def test_team_reports_cover_the_latest_season_of_each_league(spark):
-    # Invented league-API fetches of two seasons; the older one must not merge into the report.
+def test_team_reports_cover_every_season(spark):
+    # Invented league-API fetches of two seasons; neither may merge into the other's report.
     def teams(name):
         return json.dumps({"content": [{"id": "1", "name": name, "club": {"abbr": "ALD"}, "grounds": []}]})
 
@@ -204,12 +206,9 @@ def test_team_reports_cover_the_latest_season_of_each_league(spark):
         fetch(6, "fixtures", "1", 2025, fixtures("9")),
     ]
     labels = spark.createDataFrame([("wins", "Wins")], "stat_key string, label string")
-    got = PP.api_team_reports(payloads(spark, rows), labels).collect()
-    assert len(got) == 1
-    r = got[0]
-    assert r.name == "Alder FC"
-    assert [p.player_id for p in r.squad] == ["p2"]
-    assert [(m.match_id, m.is_home, m.result) for m in r.matches] == [("9", True, "W")]
+    got = {r.season: r for r in PP.api_team_reports(payloads(spark, rows), labels).collect()}
+    assert {s: (r.name, [p.player_id for p in r.squad]) for s, r in got.items()} == {2024: ("Alder", ["p1"]), 2025: ("Alder FC", ["p2"])}
+    assert [(m.match_id, m.is_home, m.result) for m in got[2025].matches] == [("9", True, "W")]
 
 
 def test_fixture_side_uses_the_team_name_of_the_same_season(spark):
@@ -272,6 +271,33 @@ def test_season_rules_of_statements_and_jobs_agree_on_two_seasons(spark, tmp_pat
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet/*.parquet')")
     for job, sql in [(PP.load_summary, PP.LOAD_SUMMARY_SQL), (PP.flatten_fixtures, PP.FLATTEN_FIXTURES_SQL)]:
         assert bag(job(spark, base).collect()) == bag(con.execute(sql).fetchall())
-    assert [tuple(r) for r in PP.load_summary(spark, base).collect()] == [("L1", 1, 1, 1)]
+    assert [tuple(r) for r in PP.load_summary(spark, base).collect()] == [("L1", 2, 2, 2)]
     fixtures_seen = {(r.match_id, r.is_home) for r in PP.flatten_fixtures(spark, base).collect()}
     assert fixtures_seen == {("8", True), ("9", True)}
+
+
+def test_find_team_takes_the_first_title_of_the_newest_usable_page(spark):
+    # Invented league pages; the newest one cannot be read.
+    teams = json.dumps({"9": {"title": "Vallmar Atlètic"}, "7": {"title": "FC Vallmar"}, "3": {"title": "Vallmar B"}, "4": {"title": None}})
+    rows = [
+        (1, "xg", "league_page", "L1", 2025, "L1", 0, datetime(2025, 1, 1), 200, page("teamsData", quote(teams))),
+        (2, "xg", "league_page", "L1", 2025, "L1", 0, datetime(2025, 1, 2), 200, page("teamsData", "broken")),
+    ]
+    found = lambda *texts: [tuple(r) for r in PP.team_by_title(payloads(spark, rows), *texts).collect()]
+    assert found("Vallmar", "Atlètic") == [("L1", 2025, "7", "FC Vallmar")]
+    assert found("Vallmar", "") == [("L1", 2025, "9", "Vallmar Atlètic")]
+    assert found("vallmar", "") == []
+
+
+def test_fetch_gaps_list_failed_and_never_fetched_responses(spark):
+    # Invented league-API fetches: one team, a roster of two pages, failed statistics, no fixtures.
+    def fetch(pid, kind, ref, day, status, body):
+        return (pid, "league_api", kind, "L1", 2025, ref, 0, datetime(2025, 1, day), status, body)
+
+    rows = [
+        fetch(1, "teams", "L1", 1, 200, '{"content": [{"id": "5"}, {"id": null}]}'),
+        fetch(2, "roster", "5", 1, 200, '{"pageInfo": {"numPages": 2}, "content": []}'), fetch(3, "roster", "5", 2, 500, ""),
+        fetch(4, "team_stats", "5", 1, 500, ""), fetch(5, "team_stats", "5", 2, 404, None),
+    ]
+    got = {(r.kind, r.page): (r.attempts, r.last_attempt, r.last_http_status) for r in PP.fetch_gaps(payloads(spark, rows)).collect()}
+    assert got == {("roster", 1): (0, None, None), ("team_stats", 0): (2, datetime(2025, 1, 2), 404), ("fixtures", 0): (0, None, None)}
