@@ -27,27 +27,19 @@ SPECIAL_LETTERS = {
     "ŋ": "n",
 }
 
-# Unicode blocks scanned for accented Latin letters: Latin-1 Supplement,
-# Latin Extended-A/B and Latin Extended Additional.
-_ACCENT_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
-
-
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Source and target strings for ``translate``: each accented letter to its base letter.
+    """Source and target strings for ``translate``: each accented letter of any script to its base letter.
 
     Built from the Unicode decomposition on the driver, because Spark has no
     normalisation function.
     """
     src, dst = [], []
-    for lo, hi in _ACCENT_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = unicodedata.normalize("NFD", ch)
-            if len(base) > 1 and len(base[0]) == 1 and base[0].isascii() and base[0].isalpha():
-                if all(unicodedata.category(c) == "Mn" for c in base[1:]):
-                    src.append(ch)
-                    dst.append(base[0])
+    for ch in map(chr, range(0x00C0, 0x10000)):
+        base = unicodedata.normalize("NFD", ch)
+        if len(base) > 1 and base[0].isalpha() and all(unicodedata.category(c) == "Mn" for c in base[1:]):
+            src.append(ch)
+            dst.append(base[0])
     return "".join(src), "".join(dst)
 
 

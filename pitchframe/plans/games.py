@@ -460,7 +460,7 @@ SEARCH_MATCHES_SQL = f"""
 WITH cur AS ({CURRENT_GAMES_SQL}),
 c AS (
   SELECT game_id, competition_id, season, date,
-         CASE WHEN home_club_id = 1310 THEN trim(away_club_name) ELSE trim(home_club_name) END AS opponent,
+         CASE WHEN home_club_id = 1310 THEN away_club_name ELSE home_club_name END AS opponent,
          CASE WHEN home_club_id = 1310 THEN home_club_goals ELSE away_club_goals END AS goals_for,
          CASE WHEN home_club_id = 1310 THEN away_club_goals ELSE home_club_goals END AS goals_against
   FROM cur WHERE home_club_id = 1310 OR away_club_id = 1310
@@ -489,7 +489,7 @@ def search_matches(spark: SparkSession, base: str, club_id=DEFAULT_CLUB, opponen
         df = df.filter(F.col("competition_id") == competition_id)
     return df.select(
         "game_id", "competition_id", "season", "date",
-        S.trimmed("opponent_name").alias("opponent"), "goals_for", "goals_against", "result",
+        F.col("opponent_name").alias("opponent"), "goals_for", "goals_against", "result",
     )
 
 

@@ -34,7 +34,7 @@ def land_payloads(spark: SparkSession, base: str) -> DataFrame:
     landed = PY.land(p).checkpoint()
     write_partitioned(landed.filter("status <> 'ok'"), f"{out}/quarantine", ["provider", "kind"])
     cur = p.join(landed.filter("is_current").select("payload_id"), "payload_id", "left_semi")
-    write_partitioned(cur, f"{out}/current", ["provider", "kind"])
+    write_partitioned(cur, f"{out}/current", ["provider", "kind"], gather=False)
     return landed.select(*LAND_COLUMNS)
 
 

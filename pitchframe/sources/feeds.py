@@ -72,8 +72,10 @@ def _typed(text: Column, dtype: str) -> Column:
 
 
 def _read_text_csv(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Delivered text of files that share one header; another header fails the job instead of swapping columns."""
     return (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], gather: bool = True) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ``partition_by``.
 
-    Each task sorts its own rows by the partition columns and writes one
-    file per value it holds. There is no shuffle on the partition columns,
-    so a partition value holding a large share of the rows is still written
-    by many tasks in parallel; file size is bounded by ``maxRecordsPerFile``.
+    Rows of one partition value are brought together, so the number of files
+    follows the size of the data. Adaptive execution splits a value that
+    holds a large share of the rows among many tasks. With ``gather`` off
+    nothing is shuffled and each task writes a file per value it holds, which
+    suits few values and very wide rows.
     """
     cols = list(partition_by)
     (
-        df.sortWithinPartitions(*cols)
+        (df.hint("rebalance", *cols) if gather else df).sortWithinPartitions(*cols)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*cols)
@@ -41,7 +42,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """
     cols = list(partition_by)
     (
-        df.sortWithinPartitions(*cols)
+        df.hint("rebalance", *cols).sortWithinPartitions(*cols)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")

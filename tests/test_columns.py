@@ -39,6 +39,10 @@ def test_fold_name_is_idempotent_and_ignores_case_and_accents(spark):
     assert rows[5].k == "noma"
 
 
+def test_fold_name_removes_accents_of_other_scripts(spark):
+    assert one_col(spark, ["Άρης", "Андрій"], fold_name) == ["αρης", "андріи"]
+
+
 def test_classify_position(spark):
     got = one_col(spark, ["MF,FW", "DF,MF", "MF,DF", "GK", " df ", "FW,GK", None, ""], classify_position)
     assert got == ["F", "D", "M", "G", "D", "G", "M", "M"]

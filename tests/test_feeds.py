@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from pitchframe.sources import feeds
@@ -74,3 +75,11 @@ def test_read_documents_takes_every_line(spark, scratch_dir):
     write(f"{scratch_dir}/lines/a.json", '{"league": "L1"}\n{"league": "L2"}\n{"league": "L3"}\n')
     schema = T.StructType([T.StructField("league", T.StringType())])
     assert sorted(r.league for r in feeds.read_documents(spark, f"{scratch_dir}/lines", schema).collect()) == ["L1", "L2", "L3"]
+
+
+def test_files_with_another_column_order_fail_instead_of_swapping_columns(spark, scratch_dir):
+    # Invented files of one folder whose columns are in different orders.
+    write(f"{scratch_dir}/mixed/a.csv", "player;team;apps;min;goals;a;xG;xA\nAna;Alder;3;90;1;0;0.5;0.1\n")
+    write(f"{scratch_dir}/mixed/b.csv", "team;player;apps;min;goals;a;xG;xA\nBirch;Ben;3;90;1;0;0.5;0.1\n")
+    with pytest.raises(Exception, match="header"):
+        feeds.read_player_xg_csv(spark, f"{scratch_dir}/mixed", "L1", 2025).collect()

@@ -12,6 +12,7 @@ from pitchframe.plans import feed_tables as FT
 from pitchframe.plans import games as G
 from pitchframe.plans import market as MK
 from pitchframe.sources import tables as TB
+from pitchframe.sources.sinks import write_partitioned
 from pitchframe.streaming import live
 
 from .helpers import bag
@@ -137,3 +138,11 @@ def test_written_tables_keep_partition_types(spark, small_dir):
     assert dict(got.dtypes)["competition_id"] == "string"
     assert os.path.isdir(TB.shared_dir(spark))
     assert json.dumps(sorted(got.columns))
+
+
+def test_number_of_files_follows_the_data_not_the_tasks(spark, scratch_dir):
+    rows = spark.range(0, 900, 1, 32).selectExpr("id", "id % 9 AS part")
+    write_partitioned(rows, f"{scratch_dir}/few", ["part"])
+    stored = spark.read.parquet(f"{scratch_dir}/few")
+    assert stored.count() == 900
+    assert len(stored.inputFiles()) == 9
