@@ -5,7 +5,9 @@ times the mean inverse document frequency of its words. Consistent weighted
 sampling draws samples from each set such that two sets share one with a
 probability equal to their weighted Jaccard similarity. Texts that share a band
 of samples are candidates, and a pair counts only after its exact similarity
-is computed.
+is computed. Each band's texts are first compared with one of them. Where that
+does not join them all, as with pages of one template, the others are compared
+with each other too.
 
 Word frequencies are used, not those of the shingles: a shingle of a text with
 thousands of near copies would itself count as common, and the copies would
@@ -29,6 +31,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SAMPLES = 8, 4
 #: Words are counted by hash value in a table of this many entries, which bounds what is sent to tasks.
 WORD_SLOTS = 1 << 16
+#: Texts of a band are compared with each other in blocks of about this many shingles; a text counts as TEXT_SHINGLES more.
+BLOCK_SHINGLES, TEXT_SHINGLES = 150_000, 100
 
 _draws = np.random.default_rng(7)
 #: Quantiles of the two gamma-distributed draws, from which a shingle's hash picks.
@@ -152,8 +156,64 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "center").alias("a"), F.least("node", "center").alias("b")).distinct()
 
 
+def unjoined_texts(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Texts of each band that the links leave in more than one component, with their ``root``, dealt to tiles of two blocks.
+
+    A text is sent once for every block of its band, so each two texts of a
+    band meet in a tile and no task holds a whole band. Bands of two texts have
+    been compared.
+    """
+    rooted = texts.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = rooted.select("node", "first", "root", "shingles", F.explode(F.slice("bands", 1, BANDS)).alias("band"))
+    bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"), F.sum(F.col("shingles") + TEXT_SHINGLES).alias("size"))
+    apart = bands.filter("n > 2 and least < most").select("band", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = members.join(apart, "band").withColumn("block", F.pmod(F.xxhash64("band", "node"), "blocks"))
+    sent = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return sent.select("node", "first", "root", "band", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def joining_links(table: pa.Table, idf: np.ndarray) -> pa.Table:
+    """Links (``a``, ``b``) that join the components of a tile's texts, from all pairs across its blocks, or within its only one.
+
+    Pairs that are joined already are skipped. Small components come first, so
+    that the members of a large one are not compared with each other.
+    """
+    sizes = np.unique(table["root"].to_numpy(), return_inverse=True, return_counts=True)
+    table = table.take(pa.array(np.lexsort((sizes[1], sizes[2][sizes[1]]))))
+    node, root = table["node"].to_numpy(), table["root"].to_numpy().copy()
+    text, shingle, weight = shingle_weights(table["text"].combine_chunks(), idf)
+    total = np.bincount(text, weight, len(node))
+    _, shingle, times = np.unique(shingle, return_inverse=True, return_counts=True)
+    common = times[shingle] > 1
+    text, shingle, weight = text[common], shingle[common], weight[common]
+    ends = np.searchsorted(text, np.arange(len(node) + 1))
+    upper = table["block"].to_numpy() == table["low"].to_numpy()
+    across = table["low"][0] != table["high"][0]
+    facing = {side: [x[upper[text] != side] if across else x for x in (text, shingle, weight)] for side in (False, True)}
+    level, found = np.zeros(len(times)), [np.zeros((2, 0), np.int64)]
+    for i in range(len(node)):
+        if (root[i:] == root[i]).all():
+            break
+        own = slice(ends[i], ends[i + 1])
+        level[shingle[own]] = weight[own]
+        others, theirs, weights = facing[bool(upper[i])]
+        later = np.searchsorted(others, i, side="right")
+        shared = np.bincount(others[later:], np.minimum(weights[later:], level[theirs[later:]]), len(node))
+        level[shingle[own]] = 0
+        close = np.flatnonzero((shared / np.maximum(total + total[i] - shared, 1e-9) >= SIMILARITY) & (root != root[i]))
+        if len(close):
+            joined, at = np.unique(root[close], return_index=True)
+            found.append(np.stack([np.full(len(at), node[i]), node[close[at]]]))
+            root[np.isin(root, joined)] = root[i]
+    return pa.table(list(np.hstack(found)), names=["a", "b"])
+
+
 def near_duplicate_links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every document with its row key and its text's ``node``, and the links (``a``, ``b``) between different texts of similarity 0.8 or more."""
+    """Every document with its row key and its text's ``node``, and links (``a``, ``b``) between different texts of similarity 0.8 or more.
+
+    The links join all texts that are near copies of each other, directly or
+    through others; links between texts that are joined already are left out.
+    """
     shared_dir(documents.sparkSession)
     idf = word_weights(documents)
     source = keyed(documents).select("doc_id", "_key", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
@@ -165,10 +225,11 @@ def near_duplicate_links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             empty = np.bincount(sets[0], minlength=part.num_rows) == 0
             ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, keys.shape[1]))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~empty].ravel()))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["_key"], part["node"], bands], names=["doc_id", "_key", "node", "bands"])
+            shingles = pa.array(np.bincount(sets[0], minlength=part.num_rows))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["_key"], part["node"], bands, shingles], names=["doc_id", "_key", "node", "bands", "shingles"])
 
-    signatures = source.mapInArrow(signed, "doc_id long, _key long, node long, bands array<long>").checkpoint()
-    texts = signatures.groupBy("node").agg(F.first("bands").alias("bands"), F.min("_key").alias("first"))
+    signatures = source.mapInArrow(signed, "doc_id long, _key long, node long, bands array<long>, shingles long").checkpoint()
+    texts = signatures.groupBy("node").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles"), F.min("_key").alias("first"))
     pairs = candidate_pairs(texts).checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", F.col("first").alias("_key")), "node")
     found = source.select("_key", "text").join(ends, "_key").select("node", "text")
@@ -179,7 +240,12 @@ def near_duplicate_links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             close = pa.array(weighted_jaccard(part["text"], part["other"], idf) >= SIMILARITY)
             yield part.select(["a", "b"]).filter(close)
 
-    return signatures.select("doc_id", "_key", "node"), both.select("a", "b", "text", "other").mapInArrow(compared, "a long, b long")
+    links = both.select("a", "b", "text", "other").mapInArrow(compared, "a long, b long").checkpoint()
+    apart = unjoined_texts(texts, links).checkpoint()
+    wanted = source.select(F.col("_key").alias("first"), "text").join(apart.select("first").distinct(), "first")
+    tiles = apart.join(wanted, "first").groupBy("band", "low", "high")
+    more = tiles.applyInArrow(lambda table: joining_links(table, idf), "a long, b long")
+    return signatures.select("doc_id", "_key", "node"), links.union(more)
 
 
 def _rooted(documents: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchframe.llm import decontamination, line_quality, near_dedup, quality_model, repeated_passages, source_mix, text_stats
@@ -83,6 +84,31 @@ def test_near_copies_share_a_class(documents, none):
     assert near_dedup.near_duplicate_classes(none).count() == 0
 
 
+def test_near_copies_within_a_template_share_a_class(spark, monkeypatch):
+    """Made-up pages of one template, too different to be copies of each other, and edited copies of some."""
+    rng, template = random.Random(6), prose(20, 300)
+
+    def changed(words, times):
+        words = list(words)
+        for k in range(times):
+            words[rng.randrange(len(words))] = f"w{rng.random()}"
+        return words
+
+    pages = [changed(template, 9) for _ in range(200)]
+    texts = [" ".join(p) for p in pages + [changed(p, 4) for p in pages[:60]]]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf, column = near_dedup.word_weights(made), pa.array(texts)
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        near = near_dedup.weighted_jaccard(column.take(pa.array([i] * len(texts))), column, idf) >= near_dedup.SIMILARITY
+        joined = {want[j] for j in np.flatnonzero(near)}
+        want = [min(joined) if c in joined else c for c in want]
+    assert len(set(want)) == len(pages)
+    for shingles in (150_000, 9_000):
+        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", shingles)
+        assert dict(near_dedup.near_duplicate_classes(made).collect()) == dict(enumerate(want))
+
+
 def test_weighted_samples_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(3)
     shingle, weight = np.arange(600, dtype=np.uint64) * np.uint64(7919), rng.integers(1, 9, 600).astype(float)
