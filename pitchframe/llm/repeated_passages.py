@@ -123,7 +123,13 @@ def _chosen(runs: Runs, places: pa.Array) -> np.ndarray:
 
 
 def open_passages(texts: DataFrame, places: DataFrame, groups: int) -> DataFrame:
-    """The bytes of all open runs, dealt to groups by anchor, and of each string of a crowded one, dealt by its own hash."""
+    """The bytes of all open runs, dealt to groups by anchor, and of each string of a crowded one, dealt by its own hash.
+
+    Of equal strings of crowded runs in a slice only those of the least id are
+    sent on. The later ones are repeats whatever else there is; their stretches
+    (``at`` to ``end``) go without bytes to buckets below 0, dealt by row, so
+    the copies of a frequent string do not meet in one task.
+    """
 
     def cut(batches):
         for part in slices(batches):
@@ -131,17 +137,30 @@ def open_passages(texts: DataFrame, places: DataFrame, groups: int) -> DataFrame
             whole, crowded = _chosen(runs, part["open"]), _chosen(runs, part["crowded"])
             sizes = (runs.end - runs.first)[crowded]
             single = np.repeat(runs.first[crowded], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            string, owner = span_hashes(runs.data, single, np.full(len(single), LENGTH)), np.repeat(runs.text[crowded], sizes)
+            id_ = part["id"].to_numpy()[owner]
+            order = np.lexsort((id_, string))
+            new = np.flatnonzero(np.append(True, string[order][1:] != string[order][:-1])) if len(order) else order
+            later = np.zeros(len(single), bool)
+            later[order] = id_[order] > np.repeat(id_[order][new], np.diff(np.append(new, len(order))))
+            again = np.sort(single[later])
+            begins = np.flatnonzero(np.append(True, np.diff(again) > 1)) if len(again) else again
+            begin, starts = again[begins], np.diff(np.append(begins, len(again)))
+            of = np.searchsorted(runs.offsets, begin, side="right") - 1
+            single, string, owner = single[~later], string[~later], owner[~later]
             first = np.concatenate([runs.first[whole], single])
             size = np.concatenate([(runs.end - runs.first)[whole], np.ones(len(single), np.int64)]) + LENGTH - 1
-            text = np.concatenate([runs.text[whole], np.repeat(runs.text[crowded], sizes)])
-            deal = np.concatenate([runs.anchor[whole], span_hashes(runs.data, single, np.full(len(single), LENGTH))])
+            text = np.concatenate([runs.text[whole], owner, of])
+            deal = np.concatenate([runs.anchor[whole], string])
+            bucket = np.append((mix(deal) % np.uint64(groups)).astype(np.int64), -1 - part["_key"].to_numpy()[of] % groups)
             raw = runs.data.tobytes()
-            passages = pa.array([raw[a:b] for a, b in zip(first.tolist(), (first + size).tolist(), strict=True)], pa.binary())
-            texts_ = pa.array(text)
-            yield pa.RecordBatch.from_arrays([pa.array((mix(deal) % np.uint64(groups)).astype(np.int64)), part["_key"].take(texts_), part["id"].take(texts_), pa.array(first - runs.offsets[text]), passages], names=["bucket", "_key", "id", "at", "passage"])
+            passages = [raw[a:b] for a, b in zip(first.tolist(), (first + size).tolist(), strict=True)] + [b""] * len(of)
+            texts_, at = pa.array(text), np.append(first, begin) - runs.offsets[text]
+            end = at + np.append(np.zeros(len(first), np.int64), starts)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), part["_key"].take(texts_), part["id"].take(texts_), pa.array(at), pa.array(end), pa.array(passages, pa.binary())], names=["bucket", "_key", "id", "at", "end", "passage"])
 
     joined = texts.select("doc_id", "text", "_key").join(places.filter("size(open) + size(crowded) > 0"), "_key")
-    return joined.select("text", "_key", id_order().alias("id"), "open", "crowded").mapInArrow(cut, "bucket long, _key long, id long, at long, passage binary")
+    return joined.select("text", "_key", id_order().alias("id"), "open", "crowded").mapInArrow(cut, "bucket long, _key long, id long, at long, end long, passage binary")
 
 
 def cover_ranks(data: np.ndarray) -> np.ndarray:
@@ -199,6 +218,8 @@ def repeats(data: np.ndarray, start: np.ndarray, owner: np.ndarray) -> np.ndarra
 
 def _repeats_in_group(table: pa.Table) -> pa.Table:
     """Repeated strings of a group of passages: ``_key`` and place of each stretch of neighbouring starts."""
+    if table["bucket"][0].as_py() < 0:
+        return table.select(["_key", "at", "end"]).rename_columns(["_key", "begin", "end"])
     sizes = table["passage"].combine_chunks()
     sizes = np.diff(np.frombuffer(sizes.buffers()[1], np.int32, len(sizes) + 1, sizes.offset * 4)).astype(np.int64)
     data = np.frombuffer(b"".join(table["passage"].to_pylist()) + bytes(64), np.uint8)

@@ -12,6 +12,7 @@ import pytest
 
 from pitchframe.llm import decontamination, line_quality, near_dedup, quality_model, repeated_passages, source_mix, text_stats
 from pitchframe.llm.components import connected_components
+from pitchframe.llm.row_keys import keyed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, node long, copies int, _key string"
@@ -64,6 +65,18 @@ def test_removed_passages_equal_brute_force(documents, rows, none, monkeypatch):
     assert repeated_passages.passage_digests(none).count() == 0
 
 
+def test_copies_of_a_frequent_string_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWDED", 1)
+    shared = " ".join(prose(2, 40))
+    made = spark.createDataFrame([(i, f"{i * 7919} {shared} {i * 104729}") for i in range(400)], "doc_id long, text string")
+    texts = keyed(made)
+    sent = repeated_passages.open_passages(texts, repeated_passages.compared_runs(texts, 2), 2).filter("bucket >= 0")
+    copies = [r["count"] for r in sent.groupBy("passage").count().collect()]
+    assert copies and max(copies) <= 8  # one for each partition
+    lost = {r.doc_id: r.n_removed for r in repeated_passages.passage_digests(made).collect()}
+    assert lost[0] == 0 and all(lost[i] >= len(shared.encode()) + 2 for i in range(1, 400))
+
+
 def test_texts_keep_what_no_earlier_document_has(documents):
     kept = {(r.doc_id, r.text) for r in repeated_passages.without_repeats(documents).collect()}
     ids = {i for i, _ in kept}
