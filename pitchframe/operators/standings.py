@@ -89,8 +89,12 @@ def canonical_teams(df: DataFrame, aliases: DataFrame, provider: str, col: str =
 
 def standings_splits(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     """Current total, home and away tables of the expected-goals feed in the shared vocabulary, ranked."""
-    cur = latest_snapshot(feed)
-    named = canonical_teams(cur, aliases, "xg")
+    return ranked_splits(latest_snapshot(feed), aliases)
+
+
+def ranked_splits(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Delivered table rows, of one snapshot per league and season, in the shared vocabulary, ranked."""
+    named = canonical_teams(rows, aliases, "xg")
     table = named.select(
         "league",
         "season",

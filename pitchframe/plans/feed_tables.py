@@ -364,3 +364,48 @@ def team_season_stats(spark: SparkSession, base: str) -> DataFrame:
     return out.fillna(zeros).select(
         "club_id", "canonical_name", "league", "season", *zeros.keys()
     )
+
+
+RECONCILED = ["played", "points", "goals_for", "goals_against"]
+
+RECONCILE_STANDINGS_SQL = f"""
+WITH lk AS (SELECT provider_name, min(club_id) AS club_id FROM team_aliases WHERE provider = 'xg' GROUP BY provider_name),
+r AS (SELECT competition_id, season, club_id, {', '.join(RECONCILED)} FROM ({LEAGUE_STANDINGS_SQL})),
+f AS (SELECT s.league, s.season, lk.club_id, s.team_raw, {', '.join(f's.{c}' for c in RECONCILED)}
+      FROM ({STANDINGS_SPLITS_SQL}) s LEFT JOIN lk ON lk.provider_name = s.team_raw WHERE s.split = 'table')
+SELECT coalesce(r.competition_id, f.league) AS league, coalesce(r.season, f.season) AS season,
+       coalesce(r.club_id, f.club_id) AS club_id, f.team_raw,
+       {', '.join(f'r.{c} AS results_{c}, f.{c} AS feed_{c}' for c in RECONCILED)},
+       CASE WHEN f.league IS NULL THEN 'results_only' WHEN r.competition_id IS NULL THEN 'feed_only'
+            WHEN {' AND '.join(f'r.{c} IS NOT DISTINCT FROM f.{c}' for c in RECONCILED)} THEN 'equal' ELSE 'different' END AS status
+FROM r FULL JOIN f ON r.competition_id = f.league AND r.season = f.season AND r.club_id = f.club_id
+"""
+
+
+def compare_tables(results: DataFrame, feed: DataFrame, measures: list[str]) -> DataFrame:
+    """Rows of two league tables side by side, paired by league, season and club.
+
+    One full outer join keeps the rows that only one side has; a null club
+    never pairs. ``status`` is 'equal' if all measures agree, 'different' if
+    any does not, else 'results_only' or 'feed_only'.
+    """
+    r, f = results.withColumn("_in", F.lit(True)).alias("r"), feed.withColumn("_in", F.lit(True)).alias("f")
+    keys = ["league", "season", "club_id"]
+    both = r.join(f, [F.col(f"r.{k}") == F.col(f"f.{k}") for k in keys], "full")
+    agree = F.lit(True)
+    for m in measures:
+        agree = agree & F.col(f"r.{m}").eqNullSafe(F.col(f"f.{m}"))
+    status = F.when(F.col("f._in").isNull(), "results_only").when(F.col("r._in").isNull(), "feed_only").when(agree, "equal").otherwise("different")
+    return both.select(
+        *[F.coalesce(f"r.{k}", f"f.{k}").alias(k) for k in keys], "f.team_raw",
+        *[F.col(f"{side}.{m}").alias(f"{name}_{m}") for m in measures for side, name in (("r", "results"), ("f", "feed"))],
+        status.alias("status"),
+    )
+
+
+def reconcile_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Every club's league table row from the results feed next to its row from the expected-goals feed."""
+    clubs = read_table(spark, base, "team_aliases").filter("provider = 'xg'").groupBy(F.col("provider_name").alias("team_raw")).agg(F.min("club_id").alias("club_id"))
+    feed = splits_table(spark, base).filter("split = 'table'").join(clubs, "team_raw", "left")
+    results = league_standings_table(spark, base).withColumnRenamed("competition_id", "league")
+    return compare_tables(results, feed, RECONCILED)

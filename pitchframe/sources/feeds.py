@@ -1,14 +1,17 @@
 """Readers for provider files as delivered: comma and semicolon CSV with headers, and JSON documents.
 
-CSV columns are read as text and bound by header name, never by position,
-then renamed to the library's snake_case vocabulary and cast with
-``try_cast`` (bad text becomes null instead of failing the job). Header
-lookup is case-sensitive, so headers such as ``GA`` and ``ga`` stay apart.
+Files of one feed may have their columns in different orders: they are grouped
+by header, and each group is read with its own schema. Values are cast with
+``try_cast``, so bad text becomes null instead of failing the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+import re
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import types as T
 
 # Season-statistics headers as the statistics site writes them, with our column names.
 STATS_HEADERS = {
-    "Player": "player", "Nation": "nation", "Pos": "pos", "Squad": "squad", "Comp": "comp",
+    "Season": "season", "Player": "player", "Nation": "nation", "Pos": "pos", "Squad": "squad", "Comp": "comp",
     "Age": "age", "Born": "born", "MP": "matches", "Starts": "starts", "Min": "minutes",
     "90s": "nineties", "Gls": "goals", "Ast": "assists", "G+A": "goals_assists",
     "G-PK": "non_penalty_goals", "CrdY": "yellow_cards", "CrdR": "red_cards",
@@ -30,6 +33,13 @@ STATS_HEADERS = {
     "Int": "interceptions", "TklW": "tackles_won", "Off": "offsides",
 }
 
+# Season-statistics columns that hold rates; the others hold whole numbers or text.
+STATS_RATES = [
+    "nineties", "goals_against_per90", "save_pct", "clean_sheet_pct", "shots_on_target_pct", "shots_per90",
+    "shots_on_target_per90", "goals_per_shot", "goals_per_shot_on_target", "minutes_pct", "points_per_match",
+    "plus_minus_per90",
+]
+
 # Standings headers of the expected-goals site, kept under their delivered names.
 STANDINGS_TYPES = {
     "number": "int", "team": "string", "matches": "int", "wins": "int", "draws": "int", "loses": "int",
@@ -48,7 +58,7 @@ ENTITY_TYPES: dict[str, dict[str, str]] = {
         "round": "string", "date": "date", "home_club_id": "bigint", "away_club_id": "bigint",
         "home_club_goals": "int", "away_club_goals": "int", "home_club_name": "string",
         "away_club_name": "string", "home_club_formation": "string", "away_club_formation": "string",
-        "stadium": "string", "attendance": "int", "referee": "string",
+        "stadium": "string", "attendance": "int", "referee": "string", "ingested_at": "timestamp",
     },
     "transfers": {
         "player_id": "bigint", "transfer_date": "date", "transfer_season": "string", "from_club_id": "bigint",
@@ -58,99 +68,114 @@ ENTITY_TYPES: dict[str, dict[str, str]] = {
     "valuations": {
         "player_id": "bigint", "date": "date", "market_value_in_eur": "decimal(18,2)",
         "current_club_id": "bigint", "current_club_name": "string",
+        "recorded_at": "timestamp",
     },
+    "player_season_stats": {c: "int" for c in STATS_HEADERS.values()}
+    | dict.fromkeys(["player", "nation", "pos", "squad", "comp"], "string")
+    | dict.fromkeys(STATS_RATES, "double"),
+}
+
+# Headers that only the first line of a feed's files has together.
+NEEDED_HEADERS = {
+    "games": ["game_id", "home_club_name"], "transfers": ["player_id", "transfer_date"],
+    "valuations": ["player_id", "current_club_id"], "player_season_stats": ["player", "squad", "comp"],
 }
 
 
 def _typed(text: Column, dtype: str) -> Column:
-    """Cast delivered text; integers go through double so that '2.0' reads as 2."""
+    """Cast delivered text; whole numbers may be written as '2.0'."""
     if dtype in ("int", "bigint"):
-        return text.try_cast("double").try_cast(dtype)
-    if dtype == "string":
-        return text
-    return text.try_cast(dtype)
-
-
-def _read_text_csv(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """Delivered text of files that share one header; another header fails the job instead of swapping columns."""
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("inferSchema", False)
-        .csv(path)
-    )
-
-
-def _bind(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Rename delivered headers (case-sensitively) to target names; other columns are dropped."""
-    raw = [c.lstrip("﻿") for c in df.columns]
-    renamed = df.toDF(*[f"_c{i}" for i in range(len(raw))])
-    cols = [F.col(f"_c{i}").alias(names[h]) for i, h in enumerate(raw) if h in names]
-    return renamed.select(*cols)
-
-
-def read_feed_csv(spark: SparkSession, path: str, entity: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a comma CSV feed (games, transfers, valuations, or season statistics) into typed columns.
-
-    ``entity`` 'player_season_stats' renames the statistics site's headers;
-    the others expect headers already in the table's column names. Columns
-    absent from the file are absent from the result.
+        return F.coalesce(text.try_cast(dtype), text.try_cast("double").try_cast(dtype))
+    return text if dtype == "string" else text.try_cast(dtype)
+
+
+def _plain_path(file: str) -> str:
+    """One spelling of a file's address: decoded, with one slash after the scheme."""
+    return re.sub(r"^(\w+:)/+", r"\1/", unquote(file))
+
+
+def file_headers(spark: SparkSession, path: str, sep: str, needed: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files below ``path`` grouped by their header.
+
+    A header is the first line that has all ``needed`` names, whatever their
+    case; only lines with all of them leave the scan. A file without one raises an error, so none is lost.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    marked = lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    for name in needed:
+        marked = marked.filter(F.contains(F.lower("value"), F.lit(name.lower())))
+    first = marked.groupBy("file").agg(F.min_by("value", "place").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in first.collect():
+        names = next(csv.reader([row.header.lstrip("\ufeff")], delimiter=sep))
+        groups.setdefault(tuple(names), []).extend(row.files)
+    found = {_plain_path(file) for files in groups.values() for file in files}
+    if strange := {_plain_path(file) for file in lines.inputFiles()} - found:
+        raise ValueError(f"no header with {', '.join(needed)} in {', '.join(sorted(strange)[:5])}")
+    return groups
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str, names: Mapping[str, str], needed: Iterable[str]) -> DataFrame:
+    """Text of all delimited files below ``path``, each value under the column that its own file's header names.
+
+    ``names`` maps delivered headers (case counts) to columns; other columns are
+    left out, and one that a file lacks is null there. Files with one header
+    are read together, with records that may span lines. Byte order marks are
+    ignored and empty fields are null; where lines end in a carriage return and
+    a line feed, breaks inside text become a line feed. ``file`` is the decoded path of the file.
+    """
+    parts = []
+    for header, files in sorted(file_headers(spark, path, sep, needed).items()):
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.schema(schema).options(header=True, multiLine=True, sep=sep, quote='"', escape='"', encoding="UTF-8").csv([unquote(f) for f in files])
+        place = {names[h]: i for i, h in reversed(list(enumerate(header))) if h in names}
+        columns = [F.nullif(F.col(f"_c{place[c]}"), F.lit("")) if c in place else F.lit(None).cast("string") for c in dict.fromkeys(names.values())]
+        parts.append(rows.select(*[c.alias(name) for c, name in zip(columns, dict.fromkeys(names.values()), strict=True)], F.try_url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in [*dict.fromkeys(names.values()), "file"]]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_feed_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Typed rows of all comma-separated files of one feed: games, transfers, valuations or player_season_stats.
+
+    Headers are our column names or, for season statistics, those of the
+    statistics site. Text that is no number or date is null in such a column.
     """
-    df = _read_text_csv(spark, path, ",")
-    if entity == "player_season_stats":
-        bound = _bind(df, STATS_HEADERS)
-        text_cols = {"player", "nation", "pos", "squad", "comp"}
-        real = {"nineties", "goals_against_per90", "save_pct", "clean_sheet_pct", "shots_on_target_pct",
-                "shots_per90", "shots_on_target_per90", "goals_per_shot", "goals_per_shot_on_target",
-                "minutes_pct", "points_per_match", "plus_minus_per90"}
-        return bound.select(*[
-            F.col(c) if c in text_cols else _typed(F.col(c), "double" if c in real else "int").alias(c)
-            for c in bound.columns
-        ])
-    spec = dict(types or ENTITY_TYPES[entity])
-    bound = _bind(df, {c: c for c in spec})
-    return bound.select(*[_typed(F.col(c), spec[c]).alias(c) for c in bound.columns])
-
-
-def read_standings_csv(
-    spark: SparkSession,
-    path: str,
-    season: int,
-    name_pattern: str = r"^([^_]+)_.*_(table|home|away)\.csv$",
-) -> DataFrame:
-    """Read semicolon standings files; league and split come from each file's name.
-
-    ``name_pattern`` has two groups, league and split, matched against the
-    file name, e.g. ``l1_xg_home.csv``. Expected-goals measures are rounded
-    half-even to two places.
+    types = ENTITY_TYPES[entity]
+    names = {c: c for c in types} | (STATS_HEADERS if entity == "player_season_stats" else {})
+    rows = read_delimited(spark, path, ",", names, NEEDED_HEADERS[entity])
+    return rows.select(*[_typed(F.col(c), kind).alias(c) for c, kind in types.items()])
+
+
+def _from_path(pattern: str, group: str) -> Column:
+    """The named group of ``pattern`` in the file's path, or null."""
+    order = sorted(re.compile(pattern).groupindex.items(), key=lambda item: item[1])
+    nth = dict(order)[group]
+    return F.nullif(F.regexp_extract("file", re.sub(r"\(\?P<\w+>", "(", pattern), nth), F.lit(""))
+
+
+#: Where the path of a file names its league, season and split; other layouts are passed as ``pattern``.
+STANDINGS_PATH = r"league=(?P<league>[^/]+)/season=(?P<season>\d+)/split=(?P<split>table|home|away)/"
+PLAYERS_PATH = r"league=(?P<league>[^/]+)/season=(?P<season>\d+)/"
+
+
+def read_standings_csv(spark: SparkSession, path: str, pattern: str = STANDINGS_PATH) -> DataFrame:
+    """Rows of all semicolon-separated league tables; league, season and split come from each file's path."""
+    rows = read_delimited(spark, path, ";", {c: c for c in STANDINGS_TYPES}, ["number", "team", "points"])
+    where = [_from_path(pattern, "league").alias("league"), _from_path(pattern, "season").cast("int").alias("season"), _from_path(pattern, "split").alias("split")]
+    return rows.select(*where, *[_typed(F.col(c), kind).alias(c) for c, kind in STANDINGS_TYPES.items()])
+
+
+def read_player_xg_csv(spark: SparkSession, path: str, pattern: str = PLAYERS_PATH) -> DataFrame:
+    """Rows of all semicolon-separated expected-goals player files; numbers stay text for the cleaning jobs.
+
+    Empty fields are '' here, as the cleaning rules read a blank number as 0.
     """
-    df = _read_text_csv(spark, path, ";").withColumn("_file", F.col("_metadata.file_name"))
-    raw = [c.lstrip("﻿") for c in df.columns if c != "_file"]
-    plain = df.toDF(*[f"_c{i}" for i in range(len(raw))], "_file")
-    cols = []
-    for i, h in enumerate(raw):
-        if h in STANDINGS_TYPES:
-            c = _typed(F.col(f"_c{i}"), STANDINGS_TYPES[h])
-            if STANDINGS_TYPES[h] == "double":
-                c = F.bround(c, 2)
-            cols.append(c.alias(h))
-    return plain.select(
-        F.regexp_extract("_file", name_pattern, 1).alias("league"),
-        F.lit(season).cast("int").alias("season"),
-        F.regexp_extract("_file", name_pattern, 2).alias("split"),
-        *cols,
-    )
-
-
-def read_player_xg_csv(spark: SparkSession, path: str, league: str, season: int) -> DataFrame:
-    """Read a semicolon expected-goals player file; numbers stay text for the cleaning jobs."""
-    df = _read_text_csv(spark, path, ";")
-    bound = _bind(df, {c: c for c in PLAYER_XG_COLUMNS})
-    return bound.select(F.lit(league).alias("league"), F.lit(season).cast("int").alias("season"), *bound.columns)
+    rows = read_delimited(spark, path, ";", {c: c for c in PLAYER_XG_COLUMNS}, ["player", "team", "xG"])
+    text = [F.coalesce(c, F.lit("")).alias(c) for c in PLAYER_XG_COLUMNS]
+    return rows.select(_from_path(pattern, "league").alias("league"), _from_path(pattern, "season").cast("int").alias("season"), *text)
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType, one_per_file: bool = False) -> DataFrame:
