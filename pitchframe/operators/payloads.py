@@ -18,7 +18,7 @@ from pitchframe.functions.columns import clean_position
 ENTITY_KEYS = ["provider", "kind", "league", "season", "entity_ref", "page"]
 
 # Variables of the expected-goals pages that carry data.
-EMBEDDED_VARIABLES = ["teamsData", "datesData"]
+EMBEDDED_VARIABLES = ["teamsData", "datesData", "playersData", "statisticsData"]
 
 _VAR_PATTERN = r"var\s+(\w+)\s*=\s*JSON\.parse\('([^']*)'\)"
 
@@ -216,7 +216,7 @@ def embedded_variables(payloads: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.col("body"), F.lit(_VAR_PATTERN), 2).alias("inner"),
     )
     meta = [c for c in payloads.columns if c != "body"]
-    # The body is scanned once; both variables are then picked from the found list.
+    # The body is scanned once; the variables are then picked from the found list.
     scanned = payloads.select(*meta, found.alias("_found"))
 
     def first_inner(name: str) -> Column:
@@ -233,6 +233,18 @@ def embedded_variables(payloads: DataFrame) -> DataFrame:
     )
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    Spark's JSON functions ignore what follows a value. Inside a list and
+    inside an object, whatever follows makes the text unreadable or adds
+    another value, except for the bracket that closes the other one.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    named = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.startswith(F.ltrim(F.translate(text, "\r\n\t", "   ")), F.lit("{")) & listed & named, F.lit(False))
+
+
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Classify each fetch as 'failed', 'unparseable' or 'ok' (see :func:`land`)."""
     body = F.col("body")
@@ -241,8 +253,7 @@ def payload_status(payloads: DataFrame) -> DataFrame:
     inners = F.regexp_extract_all(body, F.lit(_VAR_PATTERN), 2)
     any_decodes = F.exists(inners, lambda s: decode_embedded(s).isNotNull())
     xg_ok = any_decodes & ((F.col("kind") != "league_page") | F.array_contains(found, "teamsData"))
-    json_ok = F.json_object_keys(body).isNotNull()  # null for anything but an object
-    ok = F.when(F.col("provider") == "xg", xg_ok).otherwise(json_ok)
+    ok = F.when(F.col("provider") == "xg", xg_ok).otherwise(is_json_object(body))
     status = F.when(failed, "failed").when(F.coalesce(ok, F.lit(False)), "ok").otherwise("unparseable")
     return payloads.withColumn("status", status)
 
@@ -402,10 +413,61 @@ def club_roster_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
+# Where the items of each kind of response lie, and the item's id. Expected-goals pages hold them in a variable.
+ITEM_LISTS = {
+    "league_page": ("teamsData", None), "club_page": ("datesData", "$.id"),
+    "teams": ("content", "$.id"), "fixtures": ("content", "$.id"), "roster": ("content", "$.playerId"),
+    "team_stats": ("stats", "$.name"), "club_roster": ("players", "$.player.name"),
+}
+
+
+def payload_items(payloads: DataFrame, kind: str) -> DataFrame:
+    """One row per item of each payload of one kind: ``pos`` from 0 as written, ``item_id`` and the ``item`` as JSON text.
+
+    Items are kept as variants, so no field has to be known. A payload whose
+    list is missing, empty or unreadable gives no rows.
+    """
+    name, id_path = ITEM_LISTS[kind]
+    rows = payloads.filter(F.col("kind") == kind)
+    keep = [*ENTITY_KEYS, "payload_id"]
+    if kind.endswith("_page"):
+        texts = embedded_variables(rows).filter(F.col("variable") == name)
+        items = F.from_json("json", "array<variant>" if id_path else "map<string,variant>")
+    else:
+        texts, items = rows, F.from_json("body", f"{name} array<variant>")[name]
+    if id_path is None:
+        found = texts.select(*keep, F.posexplode(items).alias("pos", "item_id", "v"))
+    else:
+        found = texts.select(*keep, F.posexplode(items).alias("pos", "v")).withColumn("item_id", F.try_variant_get("v", id_path, "string"))
+    return found.select(*keep, "pos", "item_id", F.coalesce(F.to_json("v"), F.lit("null")).alias("item"))
+
+
+PLAYERS_DATA = T.ArrayType(T.StructType([T.StructField(n, _S) for n in ["player", "apps", "min", "goals", "a", "xG", "xA"]]))
+
+#: Levels below the top of a statistics variable that are searched for numbers.
+STATISTICS_DEPTH = 6
+
+
+def variant_numbers(value: Column, depth: int = STATISTICS_DEPTH) -> Column:
+    """Every number inside the objects of a variant, as an array of its ``path`` of names and its ``value``.
+
+    Names need not be known. Text is no number, whatever it says; lists are not entered.
+    """
+    def inside(v: Column, path: Column, left: int) -> Column:
+        of_kind = F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+        here = F.array(F.struct(path.alias("path"), F.when(of_kind, F.try_variant_get(v, "$", "double")).alias("value")))
+        if not left:
+            return here
+        fields = F.coalesce(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")), F.array().cast("array<struct<key:string,value:variant>>"))
+        return F.concat(here, F.flatten(F.transform(fields, lambda f: inside(f["value"], F.concat(path, F.array(f["key"])), left - 1))))
+
+    return F.filter(inside(value, F.array().cast("array<string>"), depth), lambda n: n["value"].isNotNull())
+
+
 XG_KEYS = ["kind", "league", "season", "entity_ref"]
 
 
-def xg_variable(payloads: DataFrame, kind: str, variable: str, schema: T.DataType) -> DataFrame:
+def xg_variable(payloads: DataFrame, kind: str, variable: str, schema: T.DataType | str) -> DataFrame:
     """Usable expected-goals pages of one kind with one variable decoded and parsed as ``doc``.
 
     A page whose variable does not parse has a null ``doc``, and a page

@@ -3,10 +3,13 @@ expected-goals tables and club match lists, and nested API team reports."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitchframe.functions.columns import clean_position, position_rank, result_code, trim_ws
+from pitchframe.functions.columns import clean_position, count_text, position_rank, rate_text, result_code, trim_ws
 from pitchframe.operators import payloads as PY
 from pitchframe.operators import standings as S
 from pitchframe.sources.sinks import stored_table, write_json_documents, write_partitioned
@@ -29,13 +32,38 @@ def land_payloads(spark: SparkSession, base: str) -> DataFrame:
     current usable payloads, bodies included, are written for the
     flattening jobs, partitioned by provider and kind.
     """
-    out = output_dir(spark, "land_payloads", base)
-    p = _payloads(spark, base)
+    return store_landed(_payloads(spark, base), output_dir(spark, "land_payloads", base)).select(*LAND_COLUMNS)
+
+
+def store_landed(p: DataFrame, out: str) -> DataFrame:
+    """Store unusable fetches and current payloads below ``out``; returns the status of every fetch."""
     landed = PY.land(p).checkpoint()
     write_partitioned(landed.filter("status <> 'ok'"), f"{out}/quarantine", ["provider", "kind"])
     cur = p.join(landed.filter("is_current").select("payload_id"), "payload_id", "left_semi")
     write_partitioned(cur, f"{out}/current", ["provider", "kind"], gather=False)
-    return landed.select(*LAND_COLUMNS)
+    return landed
+
+
+def stored_items(spark: SparkSession, landed: str, schema: StructType, kinds: list[str] | None = None) -> DataFrame:
+    """Items of the current payloads stored below ``landed``, of the wanted kinds.
+
+    The stored table is partitioned by kind, so the files of other kinds are not opened.
+    """
+    cur = spark.read.schema(schema).parquet(f"{landed}/current")
+    wanted = [k for k in PY.ITEM_LISTS if kinds is None or k in kinds]
+    if not wanted:
+        return PY.payload_items(cur, "teams").limit(0)
+    return reduce(DataFrame.unionByName, [PY.payload_items(cur, kind) for kind in wanted])
+
+
+def current_payload_kinds(spark: SparkSession, base: str, kinds: list[str] | None = None) -> DataFrame:
+    """Items of every current payload, read from the landed table kind by kind."""
+    p, out = _payloads(spark, base), output_dir(spark, "land_payloads", base)
+    store_landed(p, out)
+    return stored_items(spark, out, p.schema, kinds).select(*ITEM_COLUMNS)
+
+
+ITEM_COLUMNS = ["provider", "kind", "league", "season", "entity_ref", "page", "payload_id", "pos", "item_id", "item"]
 
 
 def fetch_gaps(payloads: DataFrame) -> DataFrame:
@@ -136,10 +164,10 @@ GROUP BY ALL HAVING NOT coalesce(bool_or(l.status = 'ok'), false)
 """
 
 
-def extract_embedded_json(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded JSON text of the data variables embedded in stored expected-goals pages."""
+def extract_embedded_json(spark: SparkSession, base: str, variables: tuple[str, ...] = ("teamsData", "datesData")) -> DataFrame:
+    """Decoded JSON text of the wanted variables embedded in stored expected-goals pages."""
     p = _payloads(spark, base).filter(F.col("provider") == "xg")
-    return PY.embedded_variables(p).select("payload_id", "variable", "json")
+    return PY.embedded_variables(p).filter(F.col("variable").isin(*variables)).select("payload_id", "variable", "json")
 
 
 # --- league API -----------------------------------------------------------------------------
@@ -562,6 +590,31 @@ def xg_club_matches(spark: SparkSession, base: str) -> DataFrame:
     return club_match_rows(_payloads(spark, base))
 
 
+def club_page_players(payloads: DataFrame) -> DataFrame:
+    """Players of every current club page, with cleaned numbers; names stay as delivered."""
+    docs = PY.xg_variable(payloads, "club_page", "playersData", PY.PLAYERS_DATA)
+    p = PY.xg_current(PY.explode_doc(docs, ["payload_id", "league", "season", "entity_ref"], "p"), payloads, "club_page")
+    counts = {"apps": "apps", "min": "minutes", "goals": "goals", "a": "assists"}
+    return p.select(
+        "league", "season", F.col("entity_ref").alias("team"), F.col("p.player").alias("player"),
+        *[count_text(F.col(f"p.{c}")).alias(name) for c, name in counts.items()],
+        rate_text(F.col("p.xG")).alias("xg"), rate_text(F.col("p.xA")).alias("xa"),
+    )
+
+
+def club_page_statistics(payloads: DataFrame) -> DataFrame:
+    """Every number in the statistics of current club pages: ``group_name``, ``entry``, ``measure`` and ``value``.
+
+    A measure inside other objects has all their names, joined by dots.
+    """
+    docs = PY.xg_variable(payloads, "club_page", "statisticsData", "variant")
+    numbers = docs.select("payload_id", "league", "season", "entity_ref", F.explode_outer(PY.variant_numbers(F.col("doc"))).alias("n"))
+    return PY.xg_current(numbers, payloads, "club_page").filter(F.size("n.path") > 2).select(
+        "league", "season", "entity_ref", F.col("n.path")[0].alias("group_name"), F.col("n.path")[1].alias("entry"),
+        F.array_join(F.slice("n.path", 3, PY.STATISTICS_DEPTH), ".").alias("measure"), F.col("n.value").alias("value"),
+    )
+
+
 XG_CLUB_MATCHES_SQL = f"""
 WITH v AS (SELECT * FROM ({_VARS_SQL}) WHERE kind = 'club_page' AND variable = 'datesData' AND json IS NOT NULL
            AND payload_id IN (SELECT payload_id FROM ({_CURRENT_XG_SQL}))),
@@ -644,10 +697,19 @@ SECTION_KINDS = {"squad": "roster", "stats": "team_stats", "matches": "fixtures"
 
 
 def fetched_sections(payloads: DataFrame) -> DataFrame:
-    """Per league, season and team, whether each report section has a usable current response, even one without rows."""
+    """Per league, season and team, whether each report section has all its usable current responses, even without rows.
+
+    A squad needs every page that its first page counts.
+    """
     p = PY.fetched_ok(payloads).filter(F.col("kind").isin(*SECTION_KINDS.values()))
-    readable = p.filter(F.json_object_keys("body").isNotNull()).select("payload_id", "kind", "league", "season", F.col("entity_ref").alias("team_id"))
-    return PY.current(readable, p).groupBy("league", "season", "team_id").agg(
+    wanted = F.when(F.col("kind") == "roster", F.get_json_object("body", "$.pageInfo.numPages").try_cast("double").try_cast("int"))
+    readable = p.filter(PY.is_json_object(F.col("body"))).select(
+        "payload_id", "kind", "league", "season", F.col("entity_ref").alias("team_id"), "page", F.coalesce(wanted, F.lit(1)).alias("pages")
+    )
+    fetched = PY.current(readable, p).groupBy("league", "season", "team_id", "kind").agg(
+        F.count_distinct("page").alias("n"), F.min_by("pages", "page").alias("pages")
+    )
+    return fetched.filter("n >= pages").groupBy("league", "season", "team_id").agg(
         *[F.bool_or(F.col("kind") == kind).alias(f"_has_{section}") for section, kind in SECTION_KINDS.items()]
     )
 
@@ -655,8 +717,8 @@ def fetched_sections(payloads: DataFrame) -> DataFrame:
 def league_api_team_reports(spark: SparkSession, base: str) -> DataFrame:
     """Nested team reports from the league API, stored as one JSON document per league and season.
 
-    A section whose fetch failed keeps that season's section of the newest
-    stored report; one that was fetched without rows, or never, is empty.
+    A section of which a fetch failed, be it one page of a squad, keeps that
+    season's section of the newest stored report; one that was fetched without rows, or never, is empty.
     The team always stays.
     """
     keys = ["league", "season", "team_id"]
@@ -671,7 +733,7 @@ def league_api_team_reports(spark: SparkSession, base: str) -> DataFrame:
         reports = reports.join(fetched_sections(p), keys, "left").join(earlier, keys, "left")
         for c in SECTION_KINDS:
             failed = ~F.coalesce(F.col(f"_has_{c}"), F.lit(False))
-            reports = reports.withColumn(c, F.coalesce(F.col(c), F.when(failed, F.col(f"_old_{c}"))))
+            reports = reports.withColumn(c, F.when(failed & (F.size(f"_old_{c}") > 0), F.col(f"_old_{c}")).otherwise(F.col(c)))
     for c in SECTION_KINDS:
         reports = reports.withColumn(c, F.coalesce(F.col(c), F.array().cast(types[c])))
     out = output_dir(spark, "league_api_season_reports", base)
