@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from pitchframe.operators import standings as S
 from pitchframe.plans.games import LEAGUE_STANDINGS_SQL, league_standings_table
-from pitchframe.sources.sinks import replace_partitions, stored_table, write_json_documents, write_partitioned
-from pitchframe.sources.tables import job_root, latest_version, output_dir, read_table, read_version, version_dir
+from pitchframe.sources.partitions import read_groups, replace_groups
+from pitchframe.sources.sinks import write_json_documents
+from pitchframe.sources.tables import job_root, output_dir, read_table
 
 # Latest snapshot of every league and season of the standings feed.
 LATEST_FEED_SQL = """
@@ -184,41 +185,15 @@ UPSERT_COLUMNS = [
 UPSERT_STANDINGS_SQL = f"SELECT {', '.join(UPSERT_COLUMNS)} FROM ({LATEST_FEED_SQL})"
 
 
-def apply_standings_batch(spark: SparkSession, batch: DataFrame, root: str) -> str:
-    """Merge a fetched standings batch into the stored table kept below ``root``.
+def apply_standings_batch(batch: DataFrame, root: str) -> int:
+    """Merge a fetched standings batch into the table stored below ``root``; returns the league-seasons written.
 
-    Each league-season in the batch replaces the stored rows of that
-    league-season, unless the stored rows come from a newer fetch; other
-    league-seasons are kept. The merge is idempotent: applying a batch twice
-    gives the same table as applying it once, and an empty batch changes
-    nothing.
-
-    The table is versioned by run (see :func:`version_dir`). The first batch
-    of a run writes the newest earlier version's untouched league-seasons
-    together with the batch into this run's own folder; later batches of
-    the run replace league-season partitions of that folder only. Earlier
-    versions are never modified. Returns the folder of this run's version.
+    Each league-season of the batch replaces the stored rows of that
+    league-season, unless these come from a newer fetch; others are kept.
+    Only league-seasons that change are written, so applying a batch twice
+    writes nothing the second time.
     """
-    keys = ["league", "season"]
-    path = version_dir(spark, root)
-    fresh = S.latest_snapshot(batch)
-    own = read_version(spark, path, batch.schema)
-    stored = own if own is not None else latest_version(spark, root, batch.schema)
-    if stored is not None:
-        newest = stored.groupBy(*keys).agg(F.max("fetched_at").alias("_stored"))
-        fresh = (
-            fresh.join(newest, keys, "left")
-            .filter(F.col("_stored").isNull() | (F.col("fetched_at") >= F.col("_stored")))
-            .drop("_stored")
-        )
-    if own is not None:
-        replace_partitions(fresh.checkpoint(), path, keys)
-        return path
-    merged = fresh
-    if stored is not None:
-        merged = stored.join(fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh.select(*stored.columns))
-    write_partitioned(merged.select(*batch.columns).checkpoint(), path, keys)
-    return path
+    return replace_groups(S.latest_snapshot(batch), root, ["league", "season"], "fetched_at")
 
 
 def upsert_standings(spark: SparkSession, base: str) -> DataFrame:
@@ -226,8 +201,8 @@ def upsert_standings(spark: SparkSession, base: str) -> DataFrame:
     present in the batch and keeping all others; returns the stored table."""
     root = job_root(spark, "upsert_standings", base)
     feed = read_table(spark, base, "standings_feed").select(*UPSERT_COLUMNS)
-    path = apply_standings_batch(spark, feed, root)
-    return stored_table(feed, path)
+    apply_standings_batch(feed, root)
+    return read_groups(spark, root, feed.schema, ["league", "season"])
 
 
 # --- documents and team numbers -------------------------------------------------------------

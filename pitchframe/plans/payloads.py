@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from pitchframe.functions.columns import clean_position, count_text, position_rank, rate_text, result_code, trim_ws
 from pitchframe.operators import payloads as PY
 from pitchframe.operators import standings as S
-from pitchframe.sources.sinks import stored_table, write_json_documents, write_partitioned
+from pitchframe.sources.partitions import read_groups, replace_groups
+from pitchframe.sources.sinks import write_json_documents, write_partitioned
 from pitchframe.sources.tables import job_root, latest_version, output_dir, read_table
 
 
@@ -422,19 +423,13 @@ def xg_tables(payloads: DataFrame) -> DataFrame:
 def xg_league_tables(spark: SparkSession, base: str) -> DataFrame:
     """League tables rebuilt from stored expected-goals league pages, merged into the stored
     tables by league and season; page outcomes are counted alongside."""
-    out, kept = output_dir(spark, "xg_league_tables", base), job_root(spark, "xg_league_tables_stored", base)
-    p = _payloads(spark, base)
+    root, p = job_root(spark, "xg_league_tables_stored", base), _payloads(spark, base)
     tables = xg_tables(p)
-    stored = latest_version(spark, kept, tables.schema)
-    if stored is not None:
-        tables = tables.checkpoint()
-        tables = tables.unionByName(stored.join(tables.select("league", "season").distinct(), ["league", "season"], "left_anti"))
-    path = output_dir(spark, "xg_league_tables_stored", base)
-    write_partitioned(tables.checkpoint(), path, ["league", "season"])
+    replace_groups(tables, root, ["league", "season"])
     pages = PY.payload_status(p.filter((F.col("provider") == "xg") & (F.col("kind") == "league_page"))).drop("body")
     counts = pages.groupBy("league", "season", "status").agg(F.count(F.lit(1)).alias("pages"))
-    write_partitioned(counts, f"{out}/page_status", ["league"])
-    return stored_table(tables, path)
+    write_partitioned(counts, f"{output_dir(spark, 'xg_league_tables', base)}/page_status", ["league"])
+    return read_groups(spark, root, tables.schema, ["league", "season"])
 
 
 def team_by_title(payloads: DataFrame, include: str, exclude: str) -> DataFrame:

@@ -70,13 +70,18 @@ def job_root(spark: SparkSession, job: str, base: str, *parameters: object) -> s
 _calls = itertools.count(1)
 
 
+def new_version(spark: SparkSession, root: str) -> str:
+    """A version folder below ``root`` that no other call writes to; later calls have later names."""
+    return f"{version_dir(spark, root)}-{next(_calls):06d}"
+
+
 def output_dir(spark: SparkSession, job: str, base: str, *parameters: object) -> str:
     """A new output folder for one call of a job over the tables in ``base``.
 
     Every call has its own version, so tables that an earlier call returned
     stay readable.
     """
-    return f"{version_dir(spark, job_root(spark, job, base, *parameters))}-{next(_calls):06d}"
+    return new_version(spark, job_root(spark, job, base, *parameters))
 
 
 def _missing(e: Exception) -> bool:

@@ -176,21 +176,33 @@ def merge_values_batch(batch: DataFrame, pattern: str, rows_root: str, totals_ro
     m.unpersist()
 
 
-def live_squad_value(spark: SparkSession, base: str, pattern: str = "Vallmar") -> DataFrame:
-    """Per-date squad value of a club-name pattern kept current as valuation records arrive."""
-    out = output_dir(spark, "live_squad_value", base, pattern)
-    schema = spark.read.parquet(f"{base.rstrip('/')}/valuations.parquet").schema
-    stream = table_stream(spark, base, "valuations", schema)
-    q = (
-        stream.writeStream.foreachBatch(
-            lambda df, epoch: merge_values_batch(df, pattern, f"{out}/rows", f"{out}/totals")
-        )
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def run_live_values(valuations_stream: DataFrame, pattern: str, out: str, available_now: bool = True):
+    """Start the stream that keeps squad values current; returns the streaming query.
+
+    ``out`` keeps the stream's checkpoint, so a later run goes on where this one stopped.
+    """
+    writer = valuations_stream.writeStream.foreachBatch(
+        lambda df, epoch: merge_values_batch(df, pattern, f"{out}/rows", f"{out}/totals")
+    ).option("checkpointLocation", f"{out}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def stored_values(spark: SparkSession, out: str) -> DataFrame:
+    """The newest stored squad values of a live job writing below ``out``."""
     totals = latest_version(spark, f"{out}/totals", VALUE_SCHEMA_STRUCT)
     if totals is None:
         totals = spark.createDataFrame([], VALUE_SCHEMA_STRUCT)
     return totals.select("date", "total_value", "players")
+
+
+def live_squad_value(spark: SparkSession, base: str, pattern: str = "Vallmar") -> DataFrame:
+    """Per-date squad value of a club-name pattern kept current as valuation records arrive.
+
+    Each call covers the whole table in its own folder; a caller that keeps
+    values current across restarts passes a lasting folder to
+    :func:`run_live_values` instead.
+    """
+    out = output_dir(spark, "live_squad_value", base, pattern)
+    schema = spark.read.parquet(f"{base.rstrip('/')}/valuations.parquet").schema
+    run_live_values(table_stream(spark, base, "valuations", schema), pattern, out).awaitTermination()
+    return stored_values(spark, out)

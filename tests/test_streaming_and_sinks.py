@@ -12,6 +12,7 @@ from pitchframe.plans import feed_tables as FT
 from pitchframe.plans import games as G
 from pitchframe.plans import market as MK
 from pitchframe.sources import tables as TB
+from pitchframe.sources.partitions import read_groups
 from pitchframe.sources.sinks import write_partitioned
 from pitchframe.streaming import live
 
@@ -69,41 +70,65 @@ def standings_batch(spark, ts, league, teams):
 
 
 def stored_teams(spark, root):
-    rows = TB.latest_version(spark, root, standings_batch(spark, 1, "L0", []).schema).collect()
+    rows = read_groups(spark, root, standings_batch(spark, 1, "L0", []).schema, ["league", "season"]).collect()
     return sorted((r.league, r.team) for r in rows)
 
 
 def test_upsert_replaces_whole_league_seasons_and_ignores_older_batches(spark, scratch_dir):
     root = f"{scratch_dir}/standings"
-    FT.apply_standings_batch(spark, standings_batch(spark, 1, "L1", ["A", "B", "C"]), root)
-    FT.apply_standings_batch(spark, standings_batch(spark, 1, "L2", ["X"]), root)
-    FT.apply_standings_batch(spark, standings_batch(spark, 8, "L1", ["A", "B"]), root)
-    FT.apply_standings_batch(spark, standings_batch(spark, 8, "L1", ["A", "B"]), root)
-    FT.apply_standings_batch(spark, standings_batch(spark, 2, "L1", ["Old"]), root)
-    FT.apply_standings_batch(spark, standings_batch(spark, 2, "L1", []).limit(0), root)
+    FT.apply_standings_batch(standings_batch(spark, 1, "L1", ["A", "B", "C"]), root)
+    FT.apply_standings_batch(standings_batch(spark, 1, "L2", ["X"]), root)
+    FT.apply_standings_batch(standings_batch(spark, 8, "L1", ["A", "B"]), root)
+    FT.apply_standings_batch(standings_batch(spark, 8, "L1", ["A", "B"]), root)
+    FT.apply_standings_batch(standings_batch(spark, 2, "L1", ["Old"]), root)
+    FT.apply_standings_batch(standings_batch(spark, 2, "L1", []).limit(0), root)
     assert stored_teams(spark, root) == [("L1", "A"), ("L1", "B"), ("L2", "X")]
 
 
-def test_a_later_run_writes_its_own_version_and_leaves_earlier_ones_untouched(spark, scratch_dir, monkeypatch):
+def test_a_batch_writes_only_what_changed_and_leaves_earlier_results_readable(spark, scratch_dir):
     root = f"{scratch_dir}/standings"
-    first = FT.apply_standings_batch(spark, standings_batch(spark, 1, "L1", ["A", "B"]), root)
-
-    def files(folder):
-        return sorted(
-            (os.path.relpath(os.path.join(d, f), folder), os.path.getsize(os.path.join(d, f)))
-            for d, _, fs in os.walk(folder) for f in fs
-        )
-
-    before = files(first)
-    monkeypatch.setattr(TB, "run_id", lambda spark: "9" * 15 + "-later")
-    second = FT.apply_standings_batch(spark, standings_batch(spark, 3, "L2", ["X"]), root)
-    assert second != first
-    assert files(first) == before
-    assert stored_teams(spark, root) == [("L1", "A"), ("L1", "B"), ("L2", "X")]
-    third = FT.apply_standings_batch(spark, standings_batch(spark, 4, "L1", ["C"]), root)
-    assert third == second
-    assert files(first) == before
-    assert stored_teams(spark, root) == [("L1", "C"), ("L2", "X")]
+
+    def files():
+        return {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(root) for f in fs}
+
+    assert stored_teams(spark, root) == []
+    both = standings_batch(spark, 1, "L 1/%é", ["A", "B"]).union(standings_batch(spark, 1, "L2", ["X"]))
+    assert FT.apply_standings_batch(both, root) == 2
+    first, before = read_groups(spark, root, both.schema, ["league", "season"]), files()
+    assert FT.apply_standings_batch(both, root) == 0 and files() == before
+    assert FT.apply_standings_batch(standings_batch(spark, 4, "L2", ["Y"]).union(standings_batch(spark, 1, "L 1/%é", ["A", "B"])), root) == 1
+    after = files()
+    assert {f: after[f] for f in before} == before
+    new_rows = [f for f in after if f not in before and "/rows/" in f and f.endswith(".parquet")]
+    assert len(new_rows) == 1 and "league=L2" in new_rows[0]
+    assert stored_teams(spark, root) == [("L 1/%é", "A"), ("L 1/%é", "B"), ("L2", "Y")]
+    assert sorted(r.team for r in first.collect()) == ["A", "B", "X"]
+
+
+def test_stored_standings_of_two_calls_stay_readable(spark, small_dir):
+    first = FT.upsert_standings(spark, small_dir)
+    second = FT.upsert_standings(spark, small_dir)
+    assert first.count() and bag(first.collect()) == bag(second.collect())
+
+
+def test_live_squad_value_goes_on_after_a_stop(spark, scratch_dir):
+    """Invented valuations that arrive in two deliveries; the second run reads only the new one."""
+    rows = [(1, "2025-08-01", 5.0, 1, "Vallmar B"), (2, "2025-08-01", 7.0, 1, "Vallmar"), (3, "2025-09-01", 1.0, 2, "Alder")]
+    cols = "player_id long, date string, market_value_in_eur double, current_club_id long, current_club_name string"
+    made = spark.createDataFrame(rows, cols).withColumn("date", F.to_date("date")).withColumn("market_value_in_eur", F.col("market_value_in_eur").cast("decimal(18,2)"))
+
+    def run():
+        stream = spark.readStream.schema(made.schema).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/in")
+        query = live.run_live_values(stream, "Vallmar", f"{scratch_dir}/out")
+        query.awaitTermination()
+        values = {str(r.date): (float(r.total_value), r.players) for r in live.stored_values(spark, f"{scratch_dir}/out").collect()}
+        return values, sum(p.numInputRows for p in query.recentProgress)
+
+    made.filter("player_id = 1").write.parquet(f"{scratch_dir}/in/one")
+    assert run() == ({"2025-08-01": (5.0, 1)}, 1)
+    made.filter("player_id > 1").write.parquet(f"{scratch_dir}/in/two")
+    assert run()[0] == {"2025-08-01": (12.0, 2)}
+    assert run() == ({"2025-08-01": (12.0, 2)}, 0)
 
 
 def test_league_documents_round_trip(spark, small_dir):
