@@ -121,8 +121,8 @@ def fill_in_middle(documents: DataFrame, seed: int = 7, percent: int = 100, suff
             yield pa.RecordBatch.from_pydict(columns)
 
     source = plain(documents, *ADDED)
-    schema = T.StructType([*source.schema.fields, *T._parse_datatype_string("n long, form string, prefix_chars long, middle_chars long").fields])
-    return source.mapInArrow(changed, schema)
+    added = [T.StructField(name, T.StringType() if name == "form" else T.LongType()) for name in ADDED]
+    return source.mapInArrow(changed, T.StructType([*source.schema.fields, *added]))
 
 
 def restored(rearranged: DataFrame, marks: Marks = Marks()) -> DataFrame:
