@@ -750,9 +750,11 @@ GROUP BY t.league
 
 def load_summary(spark: SparkSession, base: str) -> DataFrame:
     """Counts of teams, squad players and match-log rows in the API team reports, per league."""
-    r = api_team_reports(_payloads(spark, base), read_table(spark, base, "stat_labels"))
-    return r.groupBy("league").agg(
+    keys, p = ["league", "season", "team_id"], _payloads(spark, base)
+    teams = PY.teams_rows(p)
+    squads = PY.paged_items(p).groupBy("league", "season", F.col("entity_ref").alias("team_id")).agg(F.count(F.lit(1)).alias("players"))
+    matches = PY.fixture_rows(p, teams).groupBy(*keys).agg(F.count(F.lit(1)).alias("match_rows"))
+    return teams.join(squads, keys, "left").join(matches, keys, "left").groupBy("league").agg(
         F.count(F.lit(1)).cast("int").alias("teams"),
-        F.sum(F.coalesce(F.size("squad"), F.lit(0))).cast("int").alias("players"),
-        F.sum(F.coalesce(F.size("matches"), F.lit(0))).cast("int").alias("match_rows"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("int").alias(c) for c in ("players", "match_rows")],
     )
