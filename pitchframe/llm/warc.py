@@ -153,7 +153,9 @@ class WarcReader(DataSourceReader):
             for fields, block in archived(BufferedReader(file, 1 << 20)):
                 if any(fields.get(name) not in values for name, values in self.wanted.items()):
                     continue
-                http, _, payload = block().partition(b"\r\n\r\n")
+                # Only HTTP messages have a head of their own; other records are payload throughout.
+                is_http = fields.get("content-type", "").lower().startswith("application/http")
+                http, _, payload = block().partition(b"\r\n\r\n") if is_http else (b"", b"", block())
                 known = _fields(http).get("content-length") if fields.get("warc-type") == "revisit" else None
                 rows.append([*(fields.get(name.lower()) for name in HEADERS.values()), int(known or len(payload)), payload])
                 size += len(payload)
