@@ -84,15 +84,18 @@ class UnigramCounter:
             self.known.clear()
         for word in words:
             if word not in self.known:
-                self.known[word] = self.count(SPACE + word)
+                self.known[word] = self.count(word.replace(" ", SPACE))
         return [self.known[word] for word in words]
 
 
 def token_counts(documents: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document; null and empty texts have none.
 
-    Every space begins a new word and is part of it, as in SentencePiece;
-    other white space is an ordinary character. Repeated rows keep their rows.
+    A space after another character begins a new word, which has all spaces
+    up to its first letter, so pieces of several spaces are found too; no
+    piece may have a space after a letter. A text begins with a space, as in
+    SentencePiece. Other white space is an ordinary character. Repeated rows
+    keep their rows.
     """
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -100,7 +103,8 @@ def token_counts(documents: DataFrame, vocabulary: dict[str, float]) -> DataFram
         counter = UnigramCounter(sent.value)
         for part in slices(batches):
             texts = pc.replace_substring(pc.fill_null(part["text"], ""), SPACE, " ")
-            words = pc.split_pattern(pc.replace_substring_regex(texts, r"\A ", ""), " ")
+            begun = pc.replace_substring_regex(texts, r"\A([^ ])", r" \1")
+            words = pc.split_pattern(pc.replace_substring_regex(begun, "([^ ]) ", rf"\1{SPACE} "), SPACE)
             coded = words.flatten().dictionary_encode()
             tokens = np.array(counter.counts(coded.dictionary.to_pylist()), np.int64)[coded.indices.to_numpy()]
             text = np.repeat(np.arange(part.num_rows), pc.list_value_length(words).to_numpy(zero_copy_only=False))
