@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm.text_arrays import lists, ngram_hashes, slices, words_of
+from pitchframe.llm.text_arrays import Words, lists, ngram_hashes, slices, words_of
 from pitchframe.sources.tables import read_table, shared_dir
 
 SEED_WORDS = 5
@@ -22,6 +22,9 @@ COVERAGE = 0.6
 #: Seeds of the benchmark are marked in this many bits, whatever its size, so that tasks can skip most other runs of words.
 MARK_BITS, BITS_PER_ROW = 1 << 25, 1 << 15
 
+# Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
@@ -58,18 +61,32 @@ def tiled_words(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) ->
         covered, longest = covered + low, low
 
 
-def _folded(text: str = "text") -> Column:
-    return F.coalesce(F.lower(text), F.lit(""))
+def _folded(text: str | Column = "text") -> Column:
+    """The text in lower case, with spaces around letters of scripts that have none."""
+    lower = F.lower(text)
+    return F.coalesce(F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower), F.lit(""))
+
+
+def _seeds(words: Words, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of each length inside one text, in the order of their texts: hash, first word and length."""
+    found = [(*ngram_hashes(words, n), n) for n in lengths]
+    at = np.concatenate([at for _, at, _ in found])
+    order = np.argsort(at, kind="stable") if len(found) > 1 else np.arange(len(at))
+    return np.concatenate([seeds for seeds, _, _ in found])[order], at[order], np.repeat(lengths, [len(at) for _, at, _ in found])[order]
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Words and five-word seeds of every distinct item text, under its smallest ``item_id``."""
+    """Words and five-word seeds of every distinct item text, under its smallest ``item_id``.
+
+    An item of fewer words is one seed.
+    """
 
     def split(batches):
         for part in slices(batches):
             w = words_of(part["text"])
-            seeds, at = ngram_hashes(w, SEED_WORDS)
-            texts = np.arange(part.num_rows)
+            seeds, at, length = _seeds(w, list(range(1, SEED_WORDS + 1)))
+            own = length == np.minimum(w.per_text[w.text[at]], SEED_WORDS)
+            seeds, at, texts = seeds[own], at[own], np.arange(part.num_rows)
             yield pa.RecordBatch.from_arrays([part["item_id"], part["item"], lists(w.hash, w.text, texts), lists(seeds, w.text[at], texts)], names=["item_id", "item", "words", "seeds"])
 
     texts = benchmark.select("item_id", _folded().alias("text")).groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -87,19 +104,19 @@ def seed_marks(seeds: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
-def shared_passages(texts: DataFrame, marks: np.ndarray) -> DataFrame:
-    """The seeds of each text (``node``, ``text``) that are marked, and the words that they cover, with a 0 after each run."""
+def shared_passages(texts: DataFrame, marks: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Seeds of the given lengths in each text (``node``, ``text``) that are marked, and the words they cover, with a 0 after each run."""
 
     def spotted(batches):
         for part in slices(batches):
             w = words_of(part["text"])
-            seeds, at = ngram_hashes(w, SEED_WORDS)
+            seeds, at, length = _seeds(w, lengths)
             slot = (seeds % np.uint64(MARK_BITS)).astype(np.int64)
             hit = (marks[slot >> 3] >> (slot & 7)) & 1 == 1
-            seeds, at = seeds[hit], at[hit]
+            seeds, at, length = seeds[hit], at[hit], length[hit]
             inside, words = np.zeros(len(w.hash) + 1, bool), np.append(w.hash, np.uint64(0))
             for k in range(SEED_WORDS):
-                inside[at + k] = True
+                inside[at[length > k] + k] = True
             ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
             inside[ends], words[ends] = True, 0
             found = np.unique(w.text[at])
@@ -112,21 +129,23 @@ def shared_passages(texts: DataFrame, marks: np.ndarray) -> DataFrame:
 def leaked_texts(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``node`` (hash of the case-folded text), ``item_id`` and ``coverage`` for every text that holds a benchmark item.
 
-    Items of fewer than five words, empty ones and nulls are never found.
-    Equal items are reported once, under the smallest id.
+    Items of fewer than five words are found where all their words stand in a
+    row. Letters of scripts without spaces count as words. Items without a word
+    and nulls are never found. Equal items are reported once, under the smallest id.
     """
     shared_dir(documents.sparkSession)
     items = benchmark_items(benchmark).checkpoint()
     seeds = items.select("item", F.explode("seeds").alias("seed")).distinct()
     texts = documents.select(_folded().alias("text")).withColumn("node", F.xxhash64("text"))
-    found = shared_passages(texts, seed_marks(seeds)).dropDuplicates(["node"]).checkpoint()
+    sizes = items.select(F.least(F.size("words"), F.lit(SEED_WORDS)).alias("n")).filter("n > 0").distinct().collect()
+    found = shared_passages(texts, seed_marks(seeds), sorted({row.n for row in sizes} | {SEED_WORDS})).dropDuplicates(["node"]).checkpoint()
     pairs = found.select("node", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed").select("node", "item").distinct()
     both = pairs.join(found.select("node", "passages"), "node").join(items.select("item", "item_id", "words"), "item")
 
     def covered(batches):
         for part in batches:
-            text, item = part["passages"], part["words"]
-            share = [tiled_words(text[k].values.to_numpy().view(np.uint64), item[k].values.to_numpy().view(np.uint64)) / len(item[k]) for k in range(part.num_rows)]
+            pairs = [(text.values.to_numpy().view(np.uint64), item.values.to_numpy().view(np.uint64)) for text, item in zip(part["passages"], part["words"], strict=True)]
+            share = [tiled_words(text, item, min(SEED_WORDS, len(item))) / len(item) for text, item in pairs]
             yield pa.RecordBatch.from_arrays([part["node"], part["item_id"], pa.array(share, pa.float64())], names=["node", "item_id", "coverage"])
 
     kind = items.schema["item_id"].dataType.simpleString()
