@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pitchframe.llm.text_stats import text_stats
 from pitchframe.sources.tables import read_table, shared_dir
 
 FEATURES = ["log_words", "word_length", "symbol_share", "upper_share", "digit_share", "shout_share", "duplicate_lines", "repeated_words", "distinct_words", "words_per_line", "ended_lines", "ascii_letters"]
-#: Most labelled documents that the trees are fitted to; with more, those with the smallest hashed ids are taken.
+#: About how many labelled documents the trees are fitted to at most.
 TRAINING_ROWS = 50_000
 
 
@@ -97,6 +98,17 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rat
     return out
 
 
+def training_sample(labelled: DataFrame, rows: int) -> pd.DataFrame:
+    """About ``rows`` of the labelled rows, or all if there are fewer, chosen by a hash of the row.
+
+    Rows are chosen before they leave their tasks. Twice as many are the most
+    that can arrive, even if a single row repeats without end.
+    """
+    draw = F.pmod(F.xxhash64("doc_id", *FEATURES), F.lit(1_000_003)) / 1_000_003
+    chosen = labelled.filter(draw < rows / max(labelled.count(), 1)).limit(2 * rows).toPandas()
+    return chosen.sort_values(["doc_id", *FEATURES], ignore_index=True)
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Quality score of every document: ``doc_id``, ``held_out``, ``score`` from 0 to 1.
 
@@ -111,7 +123,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
     features = document_features(documents, "doc_id").checkpoint()
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     marked = labels.select("doc_id", "quality").dropna().filter(~fold)
-    sample = features.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES).limit(training_rows).toPandas()
+    sample = training_sample(features.join(marked, "doc_id"), training_rows)
     trees = fit_trees(sample[FEATURES].to_numpy(), sample["quality"].to_numpy(float))
 
     def scored(batches):

@@ -149,6 +149,17 @@ def test_reordered_benchmark_items_are_found(spark, documents, none):
     assert decontamination.without_leaks(documents, benchmark.limit(0)).count() == documents.count()
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    """Made-up items of few words, and of a script without spaces, inside longer texts."""
+    unspaced = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
+    benchmark = spark.createDataFrame([(1, unspaced), (2, "Who wrote zanto?"), (3, "นกบินสูง"), (4, "one"), (5, " ")], "item_id long, text string")
+    texts = ["云腾致雨，" + unspaced + "。露结为霜", "天地玄黄", "so who  wrote\nzanto? nobody", "who wrote it, zanto?", "แมวนกบินสูงมาก", "no one", "none", " ", None]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.coverage, r["items"]) for r in decontamination.benchmark_leaks(made, benchmark).collect()}
+    assert found == {0: (1.0, [1]), 2: (1.0, [2]), 4: (1.0, [3]), 5: (1.0, [4])}
+    assert sorted(r.doc_id for r in decontamination.without_leaks(made, benchmark).collect()) == [1, 3, 6, 7, 8]
+
+
 def test_tiles_are_longest_first_and_do_not_overlap():
     text, item = np.array([5, 6, 7, 8, 0, 1001, 1002, 5, 6, 7, 0], np.uint64), np.array([5, 6, 7, 8, 5, 6, 7, 9], np.uint64)
     assert decontamination.tiled_words(text, item, 3) == 7
@@ -222,3 +233,11 @@ def test_quality_scores_on_held_out_documents(spark, documents, none):
 def test_repeated_keys():
     again, before = text_stats.repeated(np.array([4, 2, 4, 9, 2, 4]))
     assert again.tolist() == [True, True, True, False, True, True] and before.tolist() == [False, False, True, False, True, True]
+
+
+def test_training_sample_is_bounded(spark):
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("id AS doc_id", "1 AS quality", *[f"double(id % {k + 2}) AS {name}" for k, name in enumerate(quality_model.FEATURES)])
+    assert 850 < len(quality_model.training_sample(rows, 1000)) < 1150
+    assert quality_model.training_sample(rows, 20_000)["doc_id"].tolist() == list(range(20_000))
+    same = rows.withColumns({"doc_id": rows.doc_id * 0, **{name: rows.quality * 1.0 for name in quality_model.FEATURES}})
+    assert len(quality_model.training_sample(same, 1000)) <= 2000

@@ -39,6 +39,23 @@ def test_plain_archives_and_other_compressors(spark, scratch_dir):
     assert [bytes(r.payload) for r in spark.read.format("warc").load(scratch_dir + "/p").collect()] == [b"one\r\n\r\ntwo"] * 5
 
 
+def test_records_that_are_no_http_messages_keep_their_whole_block(spark, scratch_dir):
+    """A made-up archive of extracted texts, with one record cut off at its end."""
+    warc.register(spark)
+    text = "First part.\r\n\r\nSecond part, é.".encode()
+
+    def made(kind, mime, block):
+        return b"WARC/1.1\r\n" + warc.head({"WARC-Type": kind, "Content-Type": mime, "Content-Length": len(block)}) + block + b"\r\n\r\n"
+
+    records = [made("conversion", "text/plain", text), made("resource", None, text), made("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"), made("metadata", "application/warc-fields", b"")]
+    for name, data in (("a.warc", b"".join(records)), ("b.warc.gz", b"".join(map(gzip.compress, records)) + gzip.compress(records[0])[:-30])):
+        with open(f"{scratch_dir}/{name}", "wb") as f:
+            f.write(data)
+    got = [(r.record_type, bytes(r.payload)) for r in spark.read.format("warc").load(scratch_dir).collect()]
+    whole = [("conversion", text), ("resource", text), ("request", b""), ("metadata", b"")]
+    assert got[:8] == whole * 2 and len(got) == 9 and text.startswith(got[8][1])
+
+
 def test_rules_then_model_judge_urls(spark):
     urls = [f"http://{h}.example.{d}/{p}/{i}" for i in range(60) for h, d, p in (("good", "net", "en"), ("spam", "net", "de"))]
     odd = ["HTTP://Sub.EXAMPLE.com/de/x?y#z", "http://notexample.net/en/", "http://a.org/fr/", "http://a.org?fr/", "no scheme", "", None, "http://x.example.net", "x://ÄB/é"]
@@ -77,11 +94,11 @@ def test_chats_of_every_layout_read_back(spark):
 
 
 def test_token_counts_equal_the_tokenizer(spark):
-    pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, "▁a": -5.0, "ba": -3.5, "c": -2.5, "▁ab": -7.0, "\n": -4.0}
+    pieces = {"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, "▁a": -5.0, "ba": -3.5, "c": -2.5, "▁ab": -7.0, "\n": -4.0, "▁▁": -3.5, "▁▁▁▁": -4.5, "▁▁b": -6.0}
     spelled = [("<unk>", -9.0), *[(f"<0x{b:02X}>", -9.0) for b in range(256)], *pieces.items()]
     exact = Tokenizer(models.Unigram(spelled, 0, True))
-    exact.pre_tokenizer = pre_tokenizers.Metaspace()
-    texts = ["abab ba", "", None, " ", "  a  b ", "é漢a🎉", "a\nb\n\nab", "▁ab", "cab" * 500, "ab"]
+    exact.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
+    texts = ["abab ba", "", None, " ", "  a  b ", "a\n    b\n     a  ", "   ", "é漢a🎉", "a\nb\n\nab", "▁ab", "cab" * 500, "ab"]
     frame = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, "ab")], "doc_id long, text string")
     want = [(str(i), len(exact.encode(t or "", add_special_tokens=False).ids)) for i, t in [*enumerate(texts), (0, texts[0]), (None, "ab")]]
     assert sorted((str(r.doc_id), r.n_tokens) for r in token_counts.token_counts(frame, pieces).collect()) == sorted(want)
