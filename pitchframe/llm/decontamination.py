@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ COVERAGE = 0.6
 MARK_BITS, BITS_PER_ROW = 1 << 25, 1 << 15
 
 # Letters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -62,9 +63,14 @@ def tiled_words(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) ->
 
 
 def _folded(text: str | Column = "text") -> Column:
-    """The text in lower case, with spaces around letters of scripts that have none."""
-    lower = F.lower(text)
-    return F.coalesce(F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower), F.lit(""))
+    return F.coalesce(F.lower(text), F.lit(""))
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """The texts with spaces around letters of scripts that have none."""
+    if not pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        return texts
+    return pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
 
 
 def _seeds(words: Words, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +89,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
     def split(batches):
         for part in slices(batches):
-            w = words_of(part["text"])
+            w = words_of(spaced(part["text"]))
             seeds, at, length = _seeds(w, list(range(1, SEED_WORDS + 1)))
             own = length == np.minimum(w.per_text[w.text[at]], SEED_WORDS)
             seeds, at, texts = seeds[own], at[own], np.arange(part.num_rows)
@@ -109,7 +115,7 @@ def shared_passages(texts: DataFrame, marks: np.ndarray, lengths: list[int]) ->
 
     def spotted(batches):
         for part in slices(batches):
-            w = words_of(part["text"])
+            w = words_of(spaced(part["text"]))
             seeds, at, length = _seeds(w, lengths)
             slot = (seeds % np.uint64(MARK_BITS)).astype(np.int64)
             hit = (marks[slot >> 3] >> (slot & 7)) & 1 == 1
