@@ -2,9 +2,9 @@
 
 The results feed delivers game records more than once: exact repeats,
 late arrivals and re-sent corrections. ``current_games`` keeps the record
-with the latest ``ingested_at`` per ``game_id`` using one hash aggregate
-with map-side combining, so the cost is one shuffle of the game keys and
-no sort. Everything else builds on it.
+with the latest ``ingested_at`` per ``game_id`` using one aggregate with
+map-side combining, so each task sends one record per game it holds.
+Everything else builds on it.
 """
 
 from __future__ import annotations
