@@ -4,6 +4,11 @@ Two character models, one of the URLs that the rules allow and one of those
 that they block, give each URL a likelihood. The mean log ratio of the two per
 character is compared with a threshold that is set on URLs kept out of the
 models.
+
+The models look at UTF-8 bytes, so every script counts. Each byte is foretold
+from up to seven bytes before it, mixed with shorter contexts. Contexts of
+several bytes are counted in a table that grows with the URLs and is joined
+to them; only the counts of byte pairs are small enough to leave the cluster.
 """
 
 from __future__ import annotations
@@ -11,28 +16,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.llm.text_arrays import joined_bytes, slices
+from pitchframe.llm.text_arrays import eight_bytes, joined_bytes, slices
 from pitchframe.sources.tables import read_table
 
 #: (rule, verdict): a host with all its subdomains, then the start of a path.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-#: Characters a model tells apart: the edge of a URL, letters, digits as one, `/`, `.`, dashes, and all others.
-KINDS, CONTEXT = 32, 3
+#: Lengths in bytes of the contexts that are counted beside single bytes and pairs of them.
+CONTEXTS = (3, 5, 7)
 #: Share of the ruled URLs, one in so many, that the threshold is set on.
 HELD_OUT = 5
 #: Log ratios are counted in bins of this width up to this limit on either side.
 BIN, LIMIT = 0.005, 10.0
 
-_KIND = np.full(256, 31, np.int64)
-_KIND[[ord("\n"), ord("/"), ord("."), ord("-"), ord("_")]] = 0, 28, 29, 30, 30
-_KIND[ord("a") : ord("z") + 1] = _KIND[ord("A") : ord("Z") + 1] = range(1, 27)
-_KIND[ord("0") : ord("9") + 1] = 27
-
-
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z in lower case; empty without ``://``."""
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -55,61 +55,85 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def _grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each character of every URL, and its end, with the characters before it as one number; and the URL of each."""
+    """Each byte of every URL, and its end, as the highest byte of a number that holds the seven before it; and the URL of each."""
     data, offsets = joined_bytes(urls)
-    kinds = _KIND[data[: offsets[-1]]]
     url = np.repeat(np.arange(len(urls)), np.diff(offsets))
-    since = np.arange(len(kinds)) - offsets[url]
-    code = kinds.copy()
-    for back in range(1, CONTEXT + 1):
-        code[back:] += np.where(since[back:] >= back, kinds[: len(kinds) - back], 0) << 5 * back
-    return code, url
+    before_start = np.maximum(7 - (np.arange(len(url)) - offsets[url]), 0).astype(np.uint64) * np.uint64(8)
+    grams = eight_bytes(np.concatenate([np.zeros(7, np.uint8), data]))[: len(url)]
+    return (grams >> before_start << before_start).view(np.int64), url
 
 
-def gram_counts(urls: DataFrame) -> np.ndarray:
-    """Counts over all ``url`` of each character after each context, per ``label`` 0 and 1."""
+def gram_counts(urls: DataFrame) -> DataFrame:
+    """How often each ``gram`` occurs in the ``url`` of ``label`` 0 (``blocked``) and 1 (``allowed``)."""
 
     def counted(batches):
-        seen = np.zeros((2, KINDS ** (CONTEXT + 1)), np.int64)
         for part in slices(batches, "url"):
-            code, url = _grams(part["url"])
+            grams, url = _grams(part["url"])
+            distinct, at = np.unique(grams, return_inverse=True)
             label = part["label"].to_numpy()[url]
-            seen += np.bincount(label * seen.shape[1] + code, minlength=seen.size).reshape(seen.shape)
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen.ravel()[at])], names=["gram", "n"])
+            counts = [np.bincount(at[label == k], minlength=len(distinct)) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, counts)], names=["gram", "blocked", "allowed"])
 
-    counts = np.zeros(2 * KINDS ** (CONTEXT + 1))
-    table = urls.select("url", F.col("label").cast("int").alias("label")).mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts[table["gram"]] = table["n"]
-    return counts.reshape(2, *[KINDS] * (CONTEXT + 1))
+    rows = urls.select("url", "label").mapInArrow(counted, "gram long, blocked long, allowed long")
+    return rows.groupBy("gram").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
 
 
-def markov_model(counts: np.ndarray) -> np.ndarray:
-    """Log probability of a character after a context, for every context.
+def pair_model(counts: DataFrame) -> DataFrame:
+    """Probability of the second byte of each ``pair`` after the first, in blocked and in allowed URLs.
 
-    Witten-Bell smoothing: each context is mixed with the one a character
-    shorter, the more so the more different characters have followed it and
-    the less often it was seen. An unseen context is the shorter one.
+    Witten-Bell smoothing: each context is mixed with the one that is
+    shorter, the more so the more different bytes have followed it and the
+    less often it was seen. An unseen context is the shorter one.
     """
-    p = np.full(KINDS, 1 / KINDS)
-    for order in range(CONTEXT + 1):
-        n = counts.sum(axis=tuple(range(CONTEXT - order)))
-        total, followers = n.sum(axis=-1, keepdims=True), (n > 0).sum(axis=-1, keepdims=True)
-        p = np.where(total > 0, (n + followers * p) / np.maximum(total + followers, 1), p)
-    return np.log(p)
-
-
-def with_score(urls: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """The rows with ``score``, the mean log ratio per character of ``url``; a null is an empty URL."""
-    flat = ratio.ravel()
-
-    def scored(batches):
+    pair = F.shiftrightunsigned("gram", 48).alias("pair")
+    table = counts.groupBy(pair).agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).toPandas()  # at most 65,536 rows
+    model = {"pair": np.arange(1 << 16)}
+    for label in ("blocked", "allowed"):
+        n = np.zeros(1 << 16)
+        n[table["pair"]] = table[label]
+        after, p = n.reshape(256, 256).T, np.full(256, 1 / 256)
+        for seen in (after.sum(axis=0), after):
+            total, followers = seen.sum(axis=-1, keepdims=True), (seen > 0).sum(axis=-1, keepdims=True)
+            p = np.where(total > 0, (seen + followers * p) / np.maximum(total + followers, 1), p)
+        model[f"p_{label}"] = p.T.ravel()
+    return counts.sparkSession.createDataFrame(pd.DataFrame(model))
+
+
+def gram_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """``ratio`` of each ``gram``: how much likelier its last byte is in allowed URLs than in blocked ones, as a logarithm."""
+    p = grams.withColumn("pair", F.shiftrightunsigned("gram", 48)).join(F.broadcast(pair_model(counts)), "pair").drop("pair")
+    last = F.shiftrightunsigned("gram", 56)
+    for length in CONTEXTS:
+        context = F.shiftrightunsigned(F.shiftleft("gram", 8), 8 * (8 - length))
+        followers = counts.groupBy(context.alias("context"), last.alias("last")).agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
+        # A context has at most 256 followers, so its whole table fits in a row.
+        seen = followers.groupBy("context").agg(
+            *[F.struct(F.sum(k).alias("total"), F.count_if(F.col(k) > 0).alias("followers")).alias(k) for k in ("blocked", "allowed")],
+            F.map_from_entries(F.collect_list(F.struct("last", F.struct("blocked", "allowed")))).alias("n"),
+        )
+        n = F.try_element_at("n", last)
+
+        def mixed(k: str) -> Column:
+            value = (F.coalesce(n[k], F.lit(0)) + F.col(k)["followers"] * F.col(f"p_{k}")) / (F.col(k)["total"] + F.col(k)["followers"])
+            return F.when(F.col(k)["total"] > 0, value).otherwise(F.col(f"p_{k}")).alias(f"p_{k}")
+
+        p = p.withColumn("context", context).join(seen, "context", "left").select("gram", mixed("blocked"), mixed("allowed"))
+    return p.select("gram", (F.ln("p_allowed") - F.ln("p_blocked")).alias("ratio"))
+
+
+def url_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``score`` of each ``url_key``, the mean log ratio per byte of ``url``; a null is an empty URL."""
+
+    def located(batches):
         for part in slices(batches, "url"):
-            code, url = _grams(part["url"])
-            score = np.bincount(url, flat[code], part.num_rows) / np.maximum(np.bincount(url, minlength=part.num_rows), 1)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], names=[*part.schema.names, "score"])
+            grams, url = _grams(part["url"])
+            yield pa.RecordBatch.from_arrays([part["url_key"].take(pa.array(url)), pa.array(grams)], names=["url_key", "gram"])
 
-    return urls.mapInArrow(scored, urls.withColumn("score", F.lit(0.0)).schema)
+    places = urls.select("url_key", "url").dropDuplicates(["url_key"]).mapInArrow(located, "url_key long, gram long")
+    ratios = gram_ratios(places.select("gram").distinct(), counts)
+    # Whole millionths add up to the same sum in any order, so reruns agree.
+    millionths = F.sum(F.round(F.col("ratio") * 1e6).cast("long"))
+    return places.join(ratios, "gram").groupBy("url_key").agg((millionths / F.count(F.lit(1)) / 1e6).alias("score"))
 
 
 def best_threshold(scores: DataFrame) -> float:
@@ -134,15 +158,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     are scored as they are. Repeated rows keep their rows. If the rules fit no
     URL, all are allowed.
     """
-    parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    url = F.col("url")
+    parts = pages.select("page_id", "url", F.xxhash64(F.coalesce(url, F.lit(""))).alias("url_key"), url_host(url).alias("host"), url_path(url).alias("path"))
     ruled = parts.withColumn("ruled", fitting_rule(F.col("host"), F.col("path"), rules))
-    known = ruled.filter("ruled is not null").select("url", (F.col("ruled.verdict") == "allow").cast("int").alias("label"))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    blocked, allowed = gram_counts(known.filter(~held_out))
-    ratio = markov_model(allowed) - markov_model(blocked)
-    threshold = best_threshold(with_score(known.filter(held_out), ratio))
+    known = ruled.filter("ruled is not null").select("url", "url_key", (F.col("ruled.verdict") == "allow").cast("int").alias("label"))
+    held_out = F.pmod("url_key", F.lit(HELD_OUT)) == 0
+    scores = url_scores(parts, gram_counts(known.filter(~held_out)).checkpoint()).checkpoint()
+    threshold = best_threshold(known.filter(held_out).join(scores, "url_key"))
     verdict = F.coalesce("ruled.verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
-    return with_score(ruled, ratio).select("page_id", "host", "path", F.col("ruled.rule").alias("rule"), "score", verdict.alias("verdict"))
+    return ruled.join(scores, "url_key", "left").select("page_id", "host", "path", F.col("ruled.rule").alias("rule"), "score", verdict.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
