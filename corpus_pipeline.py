@@ -7,6 +7,7 @@ keeps, with the same columns. The last adds how many copies the mix takes.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pitchframe.llm.decontamination import without_leaks
 from pitchframe.llm.line_quality import keep_content, train_field
 from pitchframe.llm.near_dedup import without_near_duplicates
 from pitchframe.llm.repeated_passages import without_repeats
-from pitchframe.llm.source_mix import mixed_documents
+from pitchframe.llm.source_mix import WORD, mixed_documents
+from pitchframe.llm.token_counts import installed_vocabulary, token_counts
 from pitchframe.sources.tables import read_table, shared_dir
 
 
@@ -54,11 +56,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, each stored in the shared folder before the next reads it."""
+def stored_stages(spark: SparkSession, sf_dir: str) -> list[tuple[str, DataFrame]]:
+    """What each stage keeps of the documents in ``sf_dir``, stored in the shared folder before the next stage reads it."""
     folder = f"{shared_dir(spark)}/pitchframe/corpus/{uuid.uuid4().hex}"
+    kept = []
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        kept.append((name, docs))
+    return kept
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir`` and return the training mix."""
+    return stored_stages(spark, sf_dir)[-1][1]
+
+
+def report(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents, words and tokens of every source that each stage keeps and drops.
+
+    ``stage_no`` 0 is the input, of which nothing is dropped. A document that
+    the mix takes more than once counts once. A source keeps its rows after
+    the stage that drops the last of it, up to the next one.
+    """
+    tables = [("input", read_table(spark, sf_dir, "documents")), *stored_stages(spark, sf_dir)]
+    vocabulary = installed_vocabulary(tokenizer_dir)
+    measures, both = ("documents", "words", "tokens"), []
+    for number, (_, docs) in enumerate(tables):
+        # The source and the words go through the token count in the place of the id.
+        words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("words")
+        counted = token_counts(docs.select(F.struct("source", words).alias("doc_id"), "text"), vocabulary)
+        kept = counted.groupBy("doc_id.source").agg(
+            F.count(F.lit(1)).alias("documents"), F.sum("doc_id.words").alias("words"), F.sum("n_tokens").alias("tokens")
+        )
+        # What one stage keeps is what the next one starts from.
+        both.append(kept.select(F.lit(number).alias("stage_no"), "source", *measures, *[(F.col(m) * (-1 if number else 0)).alias(f"dropped_{m}") for m in measures]))
+        if number + 1 < len(tables):
+            both.append(kept.select(F.lit(number + 1), "source", *[F.lit(0)] * 3, *measures))
+    names = F.element_at(F.array(*[F.lit(name) for name, _ in tables]), F.col("stage_no") + 1)
+    totals = reduce(DataFrame.union, both).groupBy("stage_no", "source").agg(*[F.sum(c).alias(c) for k in ("", "dropped_") for c in (f"{k}{m}" for m in measures)])
+    return totals.select("stage_no", names.alias("stage"), "source", *[f"{k}{m}" for k in ("", "dropped_") for m in measures])

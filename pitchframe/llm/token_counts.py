@@ -115,7 +115,11 @@ def token_counts(documents: DataFrame, vocabulary: dict[str, float]) -> DataFram
     return documents.select("doc_id", "text").mapInArrow(counted, f"doc_id {kind}, n_tokens long")
 
 
+def installed_vocabulary(tokenizer_dir: str | None = None) -> dict[str, float]:
+    """The vocabulary in ``tokenizer_dir``, by default in the folder named by TOKENIZER_DIR."""
+    return ranked_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document under the vocabulary in ``tokenizer_dir``, by default that named by TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return token_counts(read_table(spark, sf_dir, "documents"), ranked_vocabulary(os.path.join(folder, "piece_bpe_32k.model")))
+    return token_counts(read_table(spark, sf_dir, "documents"), installed_vocabulary(tokenizer_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm.text_arrays import eight_bytes, joined_bytes, slices
-from pitchframe.sources.tables import read_table
+from pitchframe.sources.tables import read_table, shared_dir
 
 #: (rule, verdict): a host with all its subdomains, then the start of a path.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -158,6 +158,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     are scored as they are. Repeated rows keep their rows. If the rules fit no
     URL, all are allowed.
     """
+    shared_dir(pages.sparkSession)
     url = F.col("url")
     parts = pages.select("page_id", "url", F.xxhash64(F.coalesce(url, F.lit(""))).alias("url_key"), url_host(url).alias("host"), url_path(url).alias("path"))
     ruled = parts.withColumn("ruled", fitting_rule(F.col("host"), F.col("path"), rules))

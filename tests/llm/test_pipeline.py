@@ -25,6 +25,20 @@ def test_each_stage_takes_effect_without_optional_columns(spark, tmp_path):
     assert 42 not in kept or " ".join(shared)[5:-5] not in kept[42]
 
 
+def test_report_adds_up_stage_by_stage(spark, tmp_path):
+    texts = [" ".join(prose(100 + i, 120)) + "." for i in range(40)]
+    rows = [(i, t, f"s{i % 2}") for i, t in enumerate([*texts, texts[1], "too short"])] + [(50, None, None)]
+    write_tables(spark, tmp_path, spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = {(r.stage_no, r.source): r for r in corpus_pipeline.report(spark, str(tmp_path)).collect()}
+    assert [got[0, s].documents for s in ("s0", "s1", None)] == [21, 21, 1] and got[0, "s0"].words == 21 * 120
+    assert (got[1, None].stage, got[1, None].documents, got[1, None].dropped_documents) == ("quality_rules", 0, 1)
+    for (number, source), r in got.items():
+        before = got.get((number - 1, source))
+        for m in ("documents", "words", "tokens"):
+            assert r[f"dropped_{m}"] == (before[m] - r[m] if number else 0)
+    assert (5, "s0") in got and got[2, "s1"].dropped_documents + got[2, "s0"].dropped_documents == 1
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, spark.createDataFrame([], "doc_id long, text string, source string, n_chars int"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
