@@ -39,6 +39,22 @@ def test_report_adds_up_stage_by_stage(spark, tmp_path):
     assert (5, "s0") in got and got[2, "s1"].dropped_documents + got[2, "s0"].dropped_documents == 1
 
 
+def test_report_counts_only_new_texts(spark, tmp_path, monkeypatch):
+    shared = prose(50, 40)
+    texts = [" ".join(prose(100 + i, 120)) + "." for i in range(20)] + [" ".join(shared + prose(60, 90)), " ".join(prose(61, 90) + shared)]
+    write_tables(spark, tmp_path, spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    count, store, given, stages = corpus_pipeline.token_counts, corpus_pipeline.stored_stages, [], []
+    monkeypatch.setattr(corpus_pipeline, "stored_stages", lambda *args: stages.extend(store(*args)) or stages)
+    monkeypatch.setattr(corpus_pipeline, "token_counts", lambda docs, vocabulary: given.append(docs) or count(docs, vocabulary))
+    corpus_pipeline.report(spark, str(tmp_path)).collect()
+    counted = [r.text for docs in given for r in docs.filter("text is not null").select("text").collect()]
+    assert sorted(counted[: len(texts)]) == sorted(texts) and len(counted) == len(texts) + 1  # one text lost a passage
+    vocabulary = corpus_pipeline.installed_vocabulary()
+    for _, docs in stages:
+        anew = {r.doc_id: (len(r.text.split()), r.n_tokens) for r in count(docs, vocabulary).join(docs.select("doc_id", "text"), "doc_id").collect()}
+        assert {r.doc_id: (r.words, r.tokens) for r in docs.collect()} == anew
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, spark.createDataFrame([], "doc_id long, text string, source string, n_chars int"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
