@@ -456,20 +456,25 @@ def fee_premiums(transfers: DataFrame, valuations: DataFrame) -> DataFrame:
     then read in date order within each player, so no transfer is paired with
     all valuations of its player. Transfers without a player are spread over
     many groups and have no value.
+
+    Most rows are valuations. Only their player, day and value move to the
+    tasks that compare them: the columns of a transfer are one field, null in
+    a valuation, and rows are dealt by player before the window adds its own.
     """
-    days = valuations.filter("player_id IS NOT NULL AND date IS NOT NULL AND market_value_in_eur IS NOT NULL").groupBy("player_id", "date").agg(
-        F.max_by("market_value_in_eur", F.struct("recorded_at", "market_value_in_eur")).alias("value")
+    days = valuations.filter("player_id IS NOT NULL AND date IS NOT NULL AND market_value_in_eur IS NOT NULL").groupBy("player_id", F.col("date").alias("day")).agg(
+        F.max(F.struct("recorded_at", "market_value_in_eur"))["market_value_in_eur"].alias("value")
     )
     columns = ["player_id", "player_name", "transfer_date", "from_club_id", "to_club_id", "transfer_fee"]
     moves = transfers.distinct().select(
-        *columns, F.col("transfer_date").alias("day"), F.lit(True).alias("is_move"),
+        "player_id", F.col("transfer_date").alias("day"), F.struct(*columns).alias("move"),
         F.when(F.col("player_id").isNull(), F.xxhash64(*columns)).alias("spread"),
     )
-    known = days.select("player_id", F.col("date").alias("day"), F.lit(False).alias("is_move"), F.struct(F.col("date").alias("value_date"), "value").alias("v"))
-    order = Window.partitionBy("player_id", "spread").orderBy(F.col("day").asc_nulls_first(), "is_move")
-    latest = F.last("v", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = moves.unionByName(known, allowMissingColumns=True).withColumn("v", latest).filter("is_move")
-    return both.select(*columns, "v.value_date", "v.value", (F.col("transfer_fee") - F.col("v.value")).alias("premium"))
+    both = moves.unionByName(days, allowMissingColumns=True).repartition("player_id", "spread")
+    is_move = F.col("move").isNotNull()
+    order = Window.partitionBy("player_id", "spread").orderBy(F.col("day").asc_nulls_first(), is_move)
+    known = F.when(~is_move, F.struct(F.col("day").alias("value_date"), "value"))
+    latest = F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.withColumn("v", latest).filter(is_move).select("move.*", "v.value_date", "v.value", (F.col("move.transfer_fee") - F.col("v.value")).alias("premium"))
 
 
 def fees_vs_values(spark: SparkSession, base: str) -> DataFrame:

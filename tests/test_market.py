@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 from pitchframe.plans import market as MK
+from tests.helpers import plan_text
 
 VAL_SCHEMA = (
     "player_id long, date date, market_value_in_eur decimal(18,2), current_club_id long, "
@@ -177,3 +179,15 @@ def test_fees_are_compared_with_the_last_value_before_the_move(spark):
         (1, date(2025, 1, 6)): (date(2025, 1, 1), 8, 12), (1, date(2024, 1, 1)): (None, None, None),
         (1, date(2025, 3, 1)): (date(2025, 3, 1), 99, None), (1, None): (None, None, None), (None, date(2025, 2, 1)): (None, None, None),
     }
+
+
+def test_valuations_reach_the_fee_comparison_as_player_day_and_value(spark):
+    # Invented valuations of one day: the latest record counts, then the highest value; a record without a time is the oldest.
+    t = datetime(2025, 1, 1)
+    values = [(1, date(2025, 1, 1), Decimal(v), 1, "Alder", at) for v, at in ((30, None), (9, t), (10, t), (10, t))]
+    move = (1, date(2025, 1, 1), "24/25", 1, 2, "Alder", "Birch", Decimal(12), None, None)
+    got = MK.fee_premiums(spark.createDataFrame([move], TR_SCHEMA), spark.createDataFrame(values, VAL_SCHEMA))
+    (dealt,) = [step for step in plan_text(got).split("\n\n") if ") Exchange" in step and "spread" in step]
+    columns = re.findall(r"(\w+)#", dealt.split("Arguments")[0])
+    assert columns == ["player_id", "day", "move", "spread", "value"]
+    assert [tuple(r) for r in got.collect()] == [(1, None, date(2025, 1, 1), 1, 2, 12, date(2025, 1, 1), 10, 2)]
