Read the headers of delivered files without scanning them

Symptom: import_feed_files read 24.2 million rows to load 4.8 million.
Evidence: Each feed was scanned as text only to find the header of its files, then read again as comma-separated values. Making the delivered files reads the tables twice and the control totals read the stored tables once; these reads stay.
Fix: Take the first line of each file through Spark's own file systems. Only files that do not begin with their header are still scanned for it.
Effect: at 1 GB of input CPU 1329 -> 1154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 6.12 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 4709 -> 4046 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 62.97 -> 36.88 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1292 -> 1220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 6.10 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -94,25 +94,46 @@ def _plain_path(file: str) -> str:
     return re.sub(r"^(\w+:)/+", r"\1/", unquote(file))
 
 
+def first_lines(spark: SparkSession, files: Iterable[str]) -> dict[str, str]:
+    """The first line of every file ('' if empty), read through Spark's own file systems without scanning the rest."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    address, place = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
+    decoded, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    lines = {}
+    for file in files:
+        path = place(address(file))
+        stream = path.getFileSystem(settings).open(path)
+        try:
+            codec = codecs.getCodec(path)
+            lines[file] = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+    return lines
+
+
 def file_headers(spark: SparkSession, path: str, sep: str, needed: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
     """Files below ``path`` grouped by their header.
 
     A header is the first line that has all ``needed`` names, whatever their
-    case; only lines with all of them leave the scan. A file without one raises an error, so none is lost.
+    case. Only files that do not begin with it are scanned for it, and only
+    lines with all names leave that scan. A file without one raises an error, so none is lost.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    marked = lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
-    for name in needed:
-        marked = marked.filter(F.contains(F.lower("value"), F.lit(name.lower())))
-    first = marked.groupBy("file").agg(F.min_by("value", "place").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in first.collect():
-        names = next(csv.reader([row.header.lstrip("\ufeff")], delimiter=sep))
-        groups.setdefault(tuple(names), []).extend(row.files)
-    found = {_plain_path(file) for files in groups.values() for file in files}
-    if strange := {_plain_path(file) for file in lines.inputFiles()} - found:
+    files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    headers = {file: line for file, line in first_lines(spark, files).items() if all(name.lower() in line.lower() for name in needed)}
+    if others := [unquote(file) for file in files if file not in headers]:
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        marked = spark.read.text(others).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+        for name in needed:
+            marked = marked.filter(F.contains(F.lower("value"), F.lit(name.lower())))
+        headers |= {row.file: row.header for row in marked.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()}
+    found = {_plain_path(file) for file in headers}
+    if strange := {_plain_path(file) for file in files} - found:
         raise ValueError(f"no header with {', '.join(needed)} in {', '.join(sorted(strange)[:5])}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in headers.items():
+        names = next(csv.reader([header.lstrip("\ufeff")], delimiter=sep))
+        groups.setdefault(tuple(names), []).append(file)
     return groups
 
 

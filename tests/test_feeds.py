@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -75,6 +76,28 @@ def test_each_file_is_read_by_its_own_header(spark, scratch_dir):
     assert (third.to_club_name, third.transfer_date, third.player_name) == (None, None, None)
 
 
+def test_headers_are_found_without_scanning_files_that_begin_with_them(spark, scratch_dir):
+    # Invented files: plain with a byte order mark, in a folder with a space and a percent sign, compressed, and with a note above the header.
+    write(f"{scratch_dir}/px/a.csv", "Player;team;xG\nAna;Alder;0.5\n")
+    write(f"{scratch_dir}/px/5% new/b.csv", "xG;team;player\n0.5;Alder;Ben\n", bom=False, crlf=False)
+    with gzip.open(f"{scratch_dir}/px/c.csv.gz", "wt", encoding="utf-8") as f:
+        f.write("xG;team;player\n0.5;Alder;Cy\n")
+
+    def headers(group):
+        spark.sparkContext.setJobGroup(group, "headers of delivered files")
+        try:
+            found = feeds.file_headers(spark, f"{scratch_dir}/px", ";", ["player", "team", "xG"])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return {names: len(files) for names, files in found.items()}, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert headers(f"{scratch_dir}/begin") == ({("Player", "team", "xG"): 1, ("xG", "team", "player"): 2}, 0)
+    assert {r.player for r in feeds.read_player_xg_csv(spark, f"{scratch_dir}/px").collect()} == {"", "Ben", "Cy"}
+    write(f"{scratch_dir}/px/d.csv", "delivered today\nteam;player;xG\nAlder;Di;0.5\n")
+    found, jobs = headers(f"{scratch_dir}/later")
+    assert found == {("Player", "team", "xG"): 1, ("xG", "team", "player"): 2, ("team", "player", "xG"): 1} and jobs > 0
+
+
 def test_a_file_without_header_is_reported(spark, scratch_dir):
     write(f"{scratch_dir}/px/a.csv", "player;team;xG\nAna;Alder;0.5\n")
     write(f"{scratch_dir}/px/b.csv", "Ben;Birch;0.5\n")
